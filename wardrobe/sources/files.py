@@ -33,8 +33,11 @@ _CSV_READ = {
     "enforceSchema": "false",
     "mode": "FAILFAST",
     "nullValue": "",
-    "emptyValue": "",
 }
+# Spark's reader maps a quoted empty field to its empty-value text and then treats that
+# text like the null token when both are "". A quoted empty field is therefore read as
+# NUL, which no text field holds, and turned back into "" in text columns.
+_EMPTY_MARK = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -55,15 +58,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     field is missing; each of ``null_tokens`` also marks a missing value in a text
     column. Other text, such as the string ``None``, is kept as it is.
     """
-    df = spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    df = spark.read.schema(schema).options(**_CSV_READ, emptyValue=_EMPTY_MARK).csv(path)
     tokens = [t for t in null_tokens if t != ""]
-    if not tokens:
-        return df
-    return df.select([
-        F.when(F.col(f.name).isin(tokens), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in schema.fields
-    ])
+
+    def text(name: str):
+        c = F.col(name)
+        restored = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c)
+        if tokens:
+            restored = F.when(c.isin(tokens), F.lit(None)).otherwise(restored)
+        return restored.alias(name)
+
+    return df.select([text(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                      for f in schema.fields])
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
