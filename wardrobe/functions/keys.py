@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A customer id ends in sixteen hexadecimal digits; those digits are the compact key.
-HEX_SUFFIX = "[0-9A-Fa-f]{16}$"
+KEY_DIGITS = 16
 
 
 def buyer(customer_id: Column) -> Column:
@@ -15,8 +15,14 @@ def buyer(customer_id: Column) -> Column:
 
 
 def has_hex_suffix(customer_id: Column) -> Column:
-    """True when the id ends in sixteen hexadecimal digits; null for a null id."""
-    return customer_id.rlike(HEX_SUFFIX)
+    """True when the id ends in sixteen hexadecimal digits; null for a null id.
+
+    ``unhex`` of the last sixteen characters is null exactly when one of them is not a
+    hex digit. It is checked this way rather than with an end-anchored regular
+    expression, which the regex engine tries at every position of the id.
+    """
+    return ((F.length(customer_id) >= KEY_DIGITS)
+            & F.unhex(F.substring(customer_id, -KEY_DIGITS, KEY_DIGITS)).isNotNull())
 
 
 def compact_key(customer_id: Column) -> Column:
@@ -27,6 +33,6 @@ def compact_key(customer_id: Column) -> Column:
     also accept malformed text and return some other number, so ids that do not end in
     sixteen hex digits give null.
     """
-    digits = F.substring(customer_id, -16, 16)
+    digits = F.substring(customer_id, -KEY_DIGITS, KEY_DIGITS)
     return F.when(has_hex_suffix(customer_id),
                   F.conv(digits, 16, -10).cast("long"))
