@@ -3,7 +3,7 @@
 Features describe only what a buyer bought: the share of their units in each index
 group, section and garment group of the catalogue, their mean log price, online share
 and number of units. The share vectors are built with aggregates (units per buyer and
-category, normalised per buyer), so a buyer with very many rows is reduced to one row
+category), so a buyer with very many rows is reduced to one row
 per category before anything is collected. A Spark ML regression learns age from the
 customers whose age is plausible (16 to 99) and who are not held out; held-out
 customers (id ending in 0 or 8) are scored like any other.
@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrobe.operators.candidates import buyer_rows
@@ -24,6 +24,7 @@ from wardrobe.sources import tables
 MIN_AGE, MAX_AGE = 16.0, 99.0
 HELD_OUT_SUFFIXES = ("0", "8")
 CATEGORIES = ("index_group_no", "section_no", "garment_group_no", "product_type_no")
+REG_PARAM = 0.01
 
 
 def held_out(customer_id) -> F.Column:
@@ -31,25 +32,37 @@ def held_out(customer_id) -> F.Column:
 
 
 def purchase_features(tx: DataFrame, articles: DataFrame) -> DataFrame:
-    """(customer_id, features): one feature vector per buyer."""
-    rows = buyer_rows(tx).join(articles.select("article_id", *CATEGORIES), "article_id", "left")
-    tokens = rows.select("customer_id", F.inline(F.array(*[
+    """(customer_id, features): one feature vector per buyer.
+
+    Every purchase row yields one token per category kind; tokens are counted per buyer
+    (map-side combined), numbered from the catalogue's own (kind, value) list and
+    spread into a dense share vector. Since each row yields one token of every kind,
+    a token's share of its kind is its units times the number of kinds over the
+    buyer's token total.
+    """
+    cats = articles.select("article_id", *CATEGORIES)
+    vocab = rank_all(
+        cats.select(F.inline(F.array(*[F.struct(F.lit(c).alias("kind"),
+                                                F.col(c).cast("string").alias("value"))
+                                       for c in CATEGORIES]))).distinct(),
+        [F.col("kind"), F.col("value")], "slot")
+    size = vocab.select(F.count(F.lit(1))).scalar()
+    rows = buyer_rows(tx)
+    tokens = rows.join(cats, "article_id", "left").select("customer_id", F.inline(F.array(*[
         F.struct(F.lit(c).alias("kind"), F.col(c).cast("string").alias("value"))
         for c in CATEGORIES])))
-    per_token = tokens.groupBy("customer_id", "kind", "value").agg(
-        F.count(F.lit(1)).alias("units"))
-    vocab = rank_all(per_token.select("kind", "value").distinct(),
-                     [F.col("kind"), F.col("value")], "slot")
-    size = vocab.select(F.count(F.lit(1))).scalar()
-    shares = (per_token.join(vocab, ["kind", "value"])
-              .withColumn("share", F.col("units") / F.sum("units").over(
-                  Window.partitionBy("customer_id", "kind"))))
-    dense = shares.groupBy("customer_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("slot") - 1, "share"))).alias("m"))
+    per_token = (tokens.groupBy("customer_id", "kind", "value")
+                       .agg(F.count(F.lit(1)).alias("units"))
+                       .join(vocab, ["kind", "value"]))
+    dense = per_token.groupBy("customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("slot") - 1, "units"))).alias("m"),
+        F.sum("units").alias("total"))
+    kinds = float(len(CATEGORIES))
     dense = dense.withColumn("slots", F.sequence(F.lit(0), size - 1)).select(
-        "customer_id", F.transform("slots", lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-        .alias("shares"))
-    totals = buyer_rows(tx).groupBy("customer_id").agg(
+        "customer_id",
+        F.transform("slots", lambda i: F.coalesce(F.col("m")[i], F.lit(0)) * kinds
+                    / F.col("total")).alias("shares"))
+    totals = rows.groupBy("customer_id").agg(
         F.avg(F.when(F.col("price") > 0, F.ln("price"))).alias("log_price"),
         F.avg((F.col("sales_channel_id") == 2).cast("double")).alias("online"),
         F.log1p(F.count(F.lit(1))).alias("log_units"))
@@ -59,20 +72,21 @@ def purchase_features(tx: DataFrame, articles: DataFrame) -> DataFrame:
         joined.withColumn("share_vec", array_to_vector("shares")))
 
 
-def predict_age(customers: DataFrame, tx: DataFrame, articles: DataFrame,
-                seed: int = 7) -> DataFrame:
-    """(customer_id, predicted_age) for every customer row with at least one purchase."""
+def predict_age(customers: DataFrame, tx: DataFrame, articles: DataFrame) -> DataFrame:
+    """(customer_id, predicted_age) for every customer row with at least one purchase.
+
+    A regularised linear regression on the purchase-mix features; predictions are
+    clipped to the plausible age range.
+    """
     feats = purchase_features(tx, articles)
-    labelled = customers.select("customer_id", "age")
-    data = feats.join(labelled.withColumnRenamed("customer_id", "cid"),
-                      F.col("customer_id") == F.col("cid"), "inner").drop("cid")
+    data = feats.join(customers.select("customer_id", "age"), "customer_id")
     train = data.where(F.col("age").between(MIN_AGE, MAX_AGE) & ~held_out(F.col("customer_id")))
-    model = GBTRegressor(featuresCol="features", labelCol="age", lossType="absolute",
-                         maxIter=60, maxDepth=3, stepSize=0.1, subsamplingRate=0.8,
-                         seed=seed).fit(train)
-    scored = model.transform(data)
-    return scored.select("customer_id", F.least(F.greatest(F.col("prediction"), F.lit(MIN_AGE)),
-                                                F.lit(MAX_AGE)).alias("predicted_age"))
+    model = LinearRegression(featuresCol="features", labelCol="age",
+                             regParam=REG_PARAM).fit(train)
+    return model.transform(data).select(
+        "customer_id",
+        F.least(F.greatest(F.col("prediction"), F.lit(MIN_AGE)), F.lit(MAX_AGE))
+         .alias("predicted_age"))
 
 
 def customer_age_from_purchases(spark: SparkSession, path: str) -> DataFrame:
