@@ -10,10 +10,10 @@ next one is read.
 
 from __future__ import annotations
 
-import datetime
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -35,29 +35,47 @@ CANDIDATES = ("customer_id string, article_id int, product_count bigint, last_da
 STATE = "last_dat date, article_ids array<int>, days array<date>, units array<bigint>"
 
 
+def _day_numbers(values) -> np.ndarray:
+    return np.asarray(values, dtype="datetime64[D]").astype(np.int64)
+
+
 def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
              ) -> Iterator[pd.DataFrame]:
     (customer_id,) = key
-    parts = [c.groupby(["article_id", "t_dat"], as_index=False).size() for c in chunks]
+    arts, days, units = [], [], []
+    for chunk in chunks:
+        arts.append(chunk["article_id"].to_numpy(np.int64))
+        days.append(_day_numbers(chunk["t_dat"]))
+        units.append(np.ones(len(chunk), np.int64))
     if state.exists:
-        _, arts, days, units = state.get
-        parts.append(pd.DataFrame({"article_id": list(arts), "t_dat": list(days),
-                                   "size": list(units)}))
-    held = pd.concat(parts, ignore_index=True).groupby(["article_id", "t_dat"],
-                                                       as_index=False)["size"].sum()
-    last = max(held["t_dat"])
-    held = held[held["t_dat"] >= last - datetime.timedelta(days=DAYS - 1)]
-    state.update((last, [int(a) for a in held["article_id"]], list(held["t_dat"]),
-                  [int(u) for u in held["size"]]))
-    cands = (held.groupby("article_id", as_index=False)
-                 .agg(product_count=("size", "sum"), last_dat=("t_dat", "max"))
-                 .sort_values(["product_count", "last_dat", "article_id"],
-                              ascending=[False, False, True]))
-    yield pd.DataFrame({"customer_id": customer_id,
-                        "article_id": cands["article_id"].astype("int32").to_numpy(),
-                        "product_count": cands["product_count"].astype("int64").to_numpy(),
-                        "last_dat": cands["last_dat"].to_numpy(),
-                        "rank": range(1, len(cands) + 1)})
+        _, held_arts, held_days, held_units = state.get
+        arts.append(np.asarray(held_arts, np.int64))
+        days.append(_day_numbers(held_days))
+        units.append(np.asarray(held_units, np.int64))
+    art, day, unit = np.concatenate(arts), np.concatenate(days), np.concatenate(units)
+    last = day.max()
+    start = last - (DAYS - 1)
+    keep = day >= start
+    art, day, unit = art[keep], day[keep], unit[keep]
+    # Units per (article, day) of the window: the day is an offset 0..DAYS-1 from start.
+    cell, where = np.unique(art * DAYS + (day - start), return_inverse=True)
+    cell_units = np.bincount(where, weights=unit).astype(np.int64)
+    cell_art, cell_day = cell // DAYS, start + cell % DAYS
+    as_dates = cell_day.astype("datetime64[D]").astype(object)
+    state.update((np.datetime64(int(last), "D").astype(object), cell_art.tolist(),
+                  list(as_dates), cell_units.tolist()))
+    # Candidates: units and latest day per article, ranked.
+    cand, which = np.unique(cell_art, return_inverse=True)
+    count = np.bincount(which, weights=cell_units).astype(np.int64)
+    latest = np.full(len(cand), np.iinfo(np.int64).min)
+    np.maximum.at(latest, which, cell_day)
+    order = np.lexsort((cand, -latest, -count))
+    yield pd.DataFrame({
+        "customer_id": customer_id,
+        "article_id": cand[order].astype(np.int32),
+        "product_count": count[order],
+        "last_dat": latest[order].astype("datetime64[D]").astype(object),
+        "rank": np.arange(1, len(cand) + 1, dtype=np.int32)})
 
 
 def candidate_updates(stream: DataFrame) -> DataFrame:
