@@ -6,6 +6,7 @@ import datetime
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("transactions", "customers", "articles", "targets")
@@ -19,8 +20,10 @@ def duckdb_result(path: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
+    if isinstance(v, np.generic):
+        return _norm(v.item(), digits)
     if isinstance(v, float):
         if math.isnan(v):
             return None

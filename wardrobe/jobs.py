@@ -21,9 +21,11 @@ from wardrobe.streaming import daily_sales, repurchase, rolling_best_sellers
 _MODULES = {
     recommendation: ["recent_purchases", "repurchase_candidates", "purchased_together",
                      "paired_candidates", "personal_candidates", "popular_articles",
-                     "recommend_top12", "recommend_deduped", "recommendation_submission"],
+                     "recommend_top12", "recommend_deduped", "recommendation_submission",
+                     "recommendation_mix"],
     sales: ["article_unit_counts", "distinct_buyers_per_article", "also_bought_ranking",
-            "best_sellers_per_week", "sales_by_product_group", "customer_activity_summary"],
+            "best_sellers_per_week", "sales_by_product_group", "customer_activity_summary",
+            "customer_recency_segments"],
     catalogue: ["articles_profile", "articles_describe", "product_group_shares",
                 "garment_group_shares", "index_group_shares", "product_type_shares",
                 "product_group_by_index_group", "garment_group_by_index_group",

@@ -229,3 +229,43 @@ SELECT customer_id,
        array_to_string(list_transform(l[1:12], lambda x: printf('%010d', x)), ' ') AS prediction
 FROM full_lists
 """
+
+
+def recommendation_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Where the twelve slots of every target's list come from: own recent articles,
+    co-purchase partners, or best sellers, plus how many targets have no history.
+
+    Own articles fill the first slots, partners the next ones and best sellers the rest,
+    so the split follows from the number of own candidates and the personal list length.
+    """
+    tx = tables.transactions(spark, path)
+    cands = C.repurchase_candidates(tx, DAYS)
+    pairs = P.purchased_together(tx, seeds=cands.where(F.col("rank") <= K))
+    personal = C.personal_lists(cands, pairs, max_rank=K)
+    n_own = cands.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_own"))
+    listed = (tables.targets(spark, path)
+              .select(F.lower("customer_id").alias("customer_id"))
+              .join(personal, "customer_id", "left").join(n_own, "customer_id", "left"))
+    own = F.least(F.coalesce(F.col("n_own"), F.lit(0)), F.lit(K))
+    personal_len = F.least(F.coalesce(F.size("prediction"), F.lit(0)), F.lit(K))
+    return listed.agg(
+        F.count(F.lit(1)).alias("n_targets"),
+        F.count_if(F.col("prediction").isNull()).alias("cold_start"),
+        F.sum(own).alias("own_slots"),
+        F.sum(personal_len - own).alias("partner_slots"),
+        F.sum(F.lit(K) - personal_len).alias("popular_slots"))
+
+
+RECOMMENDATION_MIX_SQL = f"""
+WITH {_PERSONAL},
+own_n AS (SELECT customer_id, count(*) AS n_own FROM cands GROUP BY customer_id),
+listed AS (
+  SELECT least(coalesce(o.n_own, 0), 12) AS own,
+         least(coalesce(len(p.prediction), 0), 12) AS plen, p.prediction IS NULL AS cold
+  FROM targets t LEFT JOIN personal p ON p.customer_id = lower(t.customer_id)
+  LEFT JOIN own_n o ON o.customer_id = lower(t.customer_id))
+SELECT count(*) AS n_targets, count(*) FILTER (WHERE cold) AS cold_start,
+       CAST(sum(own) AS BIGINT) AS own_slots, CAST(sum(plen - own) AS BIGINT) AS partner_slots,
+       CAST(sum(12 - plen) AS BIGINT) AS popular_slots
+FROM listed
+"""

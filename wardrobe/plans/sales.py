@@ -130,3 +130,46 @@ SELECT lower(customer_id) AS customer_id, count(*) AS units,
        count(*) FILTER (WHERE sales_channel_id = 2) AS online_units
 FROM transactions WHERE customer_id IS NOT NULL GROUP BY lower(customer_id)
 """
+
+
+# Segment edges in days since a buyer's last purchase, counted back from the table's
+# last day: 0-6, 7-29, 30-89, 90-179 and 180 or more.
+RECENCY_EDGES = (7, 30, 90, 180)
+
+
+def customer_recency_segments(spark: SparkSession, path: str) -> DataFrame:
+    """Buyers and their units by how long before the table's last day they last bought.
+
+    Shows how much of the customer base the per-customer "last week" window of the
+    recommender reaches only through long-inactive history.
+    """
+    rows = buyer_rows(tables.transactions(spark, path))
+    end = rows.select(F.max("t_dat")).scalar()
+    per_buyer = rows.groupBy("customer_id").agg(F.max("t_dat").alias("last_dat"),
+                                                F.count(F.lit(1)).alias("units"))
+    idle = F.datediff(end, F.col("last_dat"))
+    segment = F.lit(len(RECENCY_EDGES))
+    for i, edge in reversed(list(enumerate(RECENCY_EDGES))):
+        segment = F.when(idle < edge, F.lit(i)).otherwise(segment)
+    seg = F.col("segment")
+    lo = F.element_at(F.array(*[F.lit(b) for b in (0,) + RECENCY_EDGES]), seg + 1)
+    hi = F.element_at(F.array(*[F.lit(b - 1) for b in RECENCY_EDGES] + [F.lit(None)]), seg + 1)
+    return (per_buyer.withColumn("segment", segment.cast("int"))
+            .groupBy("segment")
+            .agg(F.count(F.lit(1)).alias("buyers"), F.sum("units").alias("units"))
+            .select("segment", lo.cast("int").alias("min_days"),
+                    hi.cast("int").alias("max_days"), "buyers", "units"))
+
+
+CUSTOMER_RECENCY_SEGMENTS_SQL = """
+WITH r AS (SELECT lower(customer_id) AS c, t_dat FROM transactions WHERE customer_id IS NOT NULL),
+b AS (SELECT c, date_diff('day', max(t_dat), (SELECT max(t_dat) FROM r)) AS idle, count(*) AS units
+      FROM r GROUP BY c),
+s AS (SELECT CASE WHEN idle < 7 THEN 0 WHEN idle < 30 THEN 1 WHEN idle < 90 THEN 2
+                  WHEN idle < 180 THEN 3 ELSE 4 END AS segment, units FROM b)
+SELECT CAST(segment AS INTEGER) AS segment,
+       CAST([0, 7, 30, 90, 180][segment + 1] AS INTEGER) AS min_days,
+       CAST([6, 29, 89, 179, NULL][segment + 1] AS INTEGER) AS max_days,
+       count(*) AS buyers, sum(units) AS units
+FROM s GROUP BY segment
+"""
