@@ -47,14 +47,14 @@ def repurchase_candidates(tx: DataFrame, days: int = 7) -> DataFrame:
     and ``rank`` orders a buyer's articles by units, then recency, then article id.
 
     Rows are first combined to (buyer, article, day) map-side, which bounds the work of a
-    buyer with a huge number of rows by the articles times days they touched. Only the
-    buyer's window survives the join with the per-buyer last day; the final aggregate
-    and the ranking window reuse the join's partitioning by buyer.
+    buyer with a huge number of rows by the articles times days they touched. Those rows
+    are shuffled once by buyer; the buyer's last day (a window maximum), the window
+    filter, the per-article totals and the ranking all run on that one partitioning.
     """
     daily = (buyer_rows(tx).groupBy("customer_id", "article_id", "t_dat")
                            .agg(F.count(F.lit(1)).alias("units")))
-    last = daily.groupBy("customer_id").agg(F.max("t_dat").alias("window_end"))
-    recent = (daily.join(last, "customer_id")
+    window_end = F.max("t_dat").over(Window.partitionBy("customer_id"))
+    recent = (daily.withColumn("window_end", window_end)
                    .where(F.datediff(F.col("window_end"), F.col("t_dat")) < days))
     cands = recent.groupBy("customer_id", "article_id").agg(
         F.sum("units").alias("product_count"), F.max("t_dat").alias("last_dat"))
@@ -80,19 +80,22 @@ def paired_candidates(cands: DataFrame, pairs: DataFrame) -> DataFrame:
 def personal_lists(cands: DataFrame, pairs: DataFrame, max_rank: int | None = None) -> DataFrame:
     """Per buyer: own candidates in rank order, then partners not already listed.
 
-    Both tiers are collected in one aggregation by buyer and merged with a sort on
+    Each candidate row is looked up in ``pairs`` once (a left join; the pairs table has
+    at most one row per catalogue article) and yields two entries, its own article in
+    tier 0 and its partner in tier 1, so the candidates are read by a single consumer.
+    The entries are collected in one aggregation by buyer and merged with a sort on
     (tier, rank) and ``array_distinct``, which keeps each article's first place. With
     ``max_rank`` only the first ``max_rank`` own articles and their partners are used,
     which leaves the first ``max_rank`` entries of the list unchanged.
     """
-    own = cands.select("customer_id", "article_id", F.lit(0).alias("tier"),
-                       F.col("rank").alias("pos"))
+    own = cands.select("customer_id", "article_id", F.col("rank").alias("pos"))
     if max_rank is not None:
         own = own.where(F.col("pos") <= max_rank)
-    partners = (own.join(pairs.select("article_id", "paired_article_id"), "article_id")
-                   .select("customer_id", F.col("paired_article_id").alias("article_id"),
-                           F.lit(1).alias("tier"), "pos"))
-    return ordered_items(own.unionByName(partners), ["customer_id"], "article_id",
+    looked_up = own.join(pairs.select("article_id", "paired_article_id"), "article_id", "left")
+    entries = looked_up.select("customer_id", "pos", F.inline(F.array(
+        F.struct(F.lit(0).alias("tier"), F.col("article_id").alias("item")),
+        F.struct(F.lit(1).alias("tier"), F.col("paired_article_id").alias("item")))))
+    return ordered_items(entries.where(F.col("item").isNotNull()), ["customer_id"], "item",
                          ["tier", "pos"], "prediction", distinct=True)
 
 

@@ -17,7 +17,7 @@ has to expand one huge basket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardrobe.functions.keys import compact_key
@@ -43,14 +43,13 @@ def co_purchase_scores(units: DataFrame, seeds: DataFrame | None = None,
 
     ``units`` has one row per (buyer, article_id). With ``seeds`` (a frame with an
     ``article_id`` column) only those articles are scored as the first article, which is
-    lossless for them.
+    lossless for them. Basket sizes come from a window over ``units`` partitioned by
+    buyer, so both sides of the self-join are projections of one partitioned subplan.
     """
-    slices = (units.groupBy("buyer").agg(F.count(F.lit(1)).alias("n_articles"))
-                   .where(F.col("n_articles") > split_above)
-                   .select("buyer", F.ceil(F.col("n_articles") / split_above)
-                           .cast("int").alias("n_slices")))
-    sliced = (units.join(slices, "buyer", "left")
-                   .withColumn("n_slices", F.coalesce(F.col("n_slices"), F.lit(1))))
+    n_articles = F.count(F.lit(1)).over(Window.partitionBy("buyer"))
+    sliced = units.withColumn(
+        "n_slices", F.when(n_articles > split_above,
+                           F.ceil(n_articles / split_above)).otherwise(1).cast("int"))
     seed_side = sliced
     if seeds is not None:
         seed_side = sliced.join(seeds.select("article_id").distinct(), "article_id", "left_semi")

@@ -44,7 +44,7 @@ def holdout_map(tx: DataFrame, k: int = K, days: int = HOLDOUT_DAYS) -> DataFram
     train, hold = holdout_split(tx, days)
     actual = hold.groupBy("customer_id").agg(F.collect_set("article_id").alias("actual"))
     cands = C.repurchase_candidates(train, R.DAYS)
-    pairs = P.purchased_together(train, seeds=cands.where(F.col("rank") <= k))
+    pairs = P.purchased_together(train)
     personal = C.personal_lists(cands, pairs, max_rank=k)
     popular = C.popular_articles(train, R.DAYS, k)
     scored = C.recommend(actual.select("customer_id"), personal, popular, k)

@@ -45,16 +45,13 @@ def purchased_together(spark: SparkSession, path: str) -> DataFrame:
 def paired_candidates(spark: SparkSession, path: str) -> DataFrame:
     """Partners of each buyer's recent articles, placed by the best seed rank."""
     tx = tables.transactions(spark, path)
-    cands = C.repurchase_candidates(tx, DAYS)
-    pairs = P.purchased_together(tx, seeds=cands)
-    return C.paired_candidates(cands, pairs)
+    return C.paired_candidates(C.repurchase_candidates(tx, DAYS), P.purchased_together(tx))
 
 
 def personal_candidates(spark: SparkSession, path: str) -> DataFrame:
     """Per buyer, the uncut personal list: own recent articles, then new partners."""
     tx = tables.transactions(spark, path)
-    cands = C.repurchase_candidates(tx, DAYS)
-    return C.personal_lists(cands, P.purchased_together(tx, seeds=cands))
+    return C.personal_lists(C.repurchase_candidates(tx, DAYS), P.purchased_together(tx))
 
 
 def popular_articles(spark: SparkSession, path: str) -> DataFrame:
@@ -67,8 +64,7 @@ def _scored(spark: SparkSession, path: str, dedupe: bool, pairs: DataFrame | Non
     tx = tables.transactions(spark, path)
     cands = C.repurchase_candidates(tx, DAYS)
     if pairs is None:
-        seeds = cands.where(F.col("rank") <= K)
-        pairs = P.purchased_together(tx, seeds=seeds)
+        pairs = P.purchased_together(tx)
     personal = C.personal_lists(cands, pairs, max_rank=K)
     popular = C.popular_articles(tx, DAYS, K)
     return C.recommend(tables.targets(spark, path), personal, popular, K, dedupe)
@@ -240,8 +236,7 @@ def recommendation_mix(spark: SparkSession, path: str) -> DataFrame:
     """
     tx = tables.transactions(spark, path)
     cands = C.repurchase_candidates(tx, DAYS)
-    pairs = P.purchased_together(tx, seeds=cands.where(F.col("rank") <= K))
-    personal = C.personal_lists(cands, pairs, max_rank=K)
+    personal = C.personal_lists(cands, P.purchased_together(tx), max_rank=K)
     n_own = cands.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_own"))
     listed = (tables.targets(spark, path)
               .select(F.lower("customer_id").alias("customer_id"))
