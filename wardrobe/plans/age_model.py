@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wardrobe.operators.candidates import buyer_rows
 from wardrobe.operators.ranking import rank_all
+from wardrobe.session import materialize
 from wardrobe.sources import tables
 
 MIN_AGE, MAX_AGE = 16.0, 99.0
@@ -41,19 +42,17 @@ def purchase_features(tx: DataFrame, articles: DataFrame) -> DataFrame:
     buyer's token total.
     """
     cats = articles.select("article_id", *CATEGORIES)
-    vocab = rank_all(
-        cats.select(F.inline(F.array(*[F.struct(F.lit(c).alias("kind"),
-                                                F.col(c).cast("string").alias("value"))
-                                       for c in CATEGORIES]))).distinct(),
-        [F.col("kind"), F.col("value")], "slot")
+    token = F.inline(F.array(*[F.struct(F.lit(i).alias("kind"), F.col(c).alias("value"))
+                                for i, c in enumerate(CATEGORIES)]))
+    vocab = rank_all(cats.select(token).distinct(), [F.col("kind"), F.col("value")], "slot")
     size = vocab.select(F.count(F.lit(1))).scalar()
     rows = buyer_rows(tx)
-    tokens = rows.join(cats, "article_id", "left").select("customer_id", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("kind"), F.col(c).cast("string").alias("value"))
-        for c in CATEGORIES])))
-    per_token = (tokens.groupBy("customer_id", "kind", "value")
-                       .agg(F.count(F.lit(1)).alias("units"))
-                       .join(vocab, ["kind", "value"]))
+    per_token = (rows.select("customer_id", "article_id")
+                     .join(cats, "article_id", "left")
+                     .select("customer_id", token)
+                     .groupBy("customer_id", "kind", "value")
+                     .agg(F.count(F.lit(1)).alias("units"))
+                     .join(vocab, ["kind", "value"]))
     dense = per_token.groupBy("customer_id").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("slot") - 1, "units"))).alias("m"),
         F.sum("units").alias("total"))
@@ -76,9 +75,10 @@ def predict_age(customers: DataFrame, tx: DataFrame, articles: DataFrame) -> Dat
     """(customer_id, predicted_age) for every customer row with at least one purchase.
 
     A regularised linear regression on the purchase-mix features; predictions are
-    clipped to the plausible age range.
+    clipped to the plausible age range. The features are stored once, since both the
+    fit and the scoring read them.
     """
-    feats = purchase_features(tx, articles)
+    feats = materialize(purchase_features(tx, articles), "age_features")
     data = feats.join(customers.select("customer_id", "age"), "customer_id")
     train = data.where(F.col("age").between(MIN_AGE, MAX_AGE) & ~held_out(F.col("customer_id")))
     model = LinearRegression(featuresCol="features", labelCol="age",

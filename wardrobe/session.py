@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -45,3 +45,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     return f"{shared_dir(spark)}/wardrobe/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and continue
+    from the stored copy.
+
+    For an intermediate that several later steps read (such as a model's training and
+    scoring features): it is computed once, its lineage is cut, and a lost executor costs
+    a re-read of the stored files rather than a recomputation from the source tables. (An
+    eager ``checkpoint()`` of an uncached frame would compute it twice.)
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
