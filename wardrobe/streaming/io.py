@@ -47,7 +47,11 @@ def append_batch(df: DataFrame, out: str, batch_id: int) -> None:
 
 def latest(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
     """The current result: for each key, the rows of the latest batch that wrote it."""
-    log = spark.read.parquet(out)
+    return latest_rows(spark.read.parquet(out), keys)
+
+
+def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key of a result-log frame (possibly filtered), its latest batch's rows."""
     newest = F.max(BATCH).over(Window.partitionBy(*keys))
     return log.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")) \
               .drop("_newest", BATCH)

@@ -2,8 +2,9 @@
 
 The stream keeps units per (day, article) in its state. Each micro-batch appends the
 changed day counts to a day-count log, then re-ranks only the windows those days fall
-in (a changed day d touches the windows ending d .. d + 6 that are purchase days) and
-appends the new rankings. A late row therefore revises exactly the rankings it belongs to.
+in (a changed day d touches the windows ending d .. d + 6 that are purchase days),
+reading back only the days those windows cover, and appends the new rankings. A late row
+therefore revises exactly the rankings it belongs to.
 """
 
 from __future__ import annotations
@@ -42,11 +43,18 @@ def _sink(spark: SparkSession, out: str):
 
     def write(changed: DataFrame, batch_id: int) -> None:
         io.append_batch(changed, days_log, batch_id)
-        day_units = io.latest(spark, days_log, ["t_dat", "article_id"])
-        purchase_days = day_units.select(F.col("t_dat").alias("window_end")).distinct()
+        log = spark.read.parquet(days_log)
+        # Windows a changed day falls in end on it or on one of the next DAYS - 1 days;
+        # only those that are purchase days are ranked.
         touched = changed.select(F.explode(F.sequence(
             F.col("t_dat"), F.date_add(F.col("t_dat"), DAYS - 1))).alias("window_end")).distinct()
-        ends = touched.join(purchase_days, "window_end", "left_semi")
+        ends = touched.join(log.select(F.col("t_dat").alias("window_end")), "window_end",
+                            "left_semi")
+        # Only the days those windows cover are read back from the day-count log.
+        needed = ends.select(F.explode(F.sequence(
+            F.date_sub(F.col("window_end"), DAYS - 1), F.col("window_end"))).alias("t_dat")
+        ).distinct()
+        day_units = io.latest_rows(log.join(needed, "t_dat", "left_semi"), ["t_dat", "article_id"])
         io.append_batch(rank_windows(day_units, ends), ranks_log, batch_id)
     return write
 
