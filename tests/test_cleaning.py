@@ -87,3 +87,13 @@ def test_csv_reads_leading_zero_ids(spark, scratch):
                            T.StructField("detail_desc", T.StringType())])
     back = files.read_csv(spark, path, schema).collect()[0]
     assert (back.article_id, back.detail_desc) == (108775015, 'a "b", c')
+
+
+def test_prepare_tables(spark):
+    tx, cu, ar = (tables.read_table(spark, ODD, n) for n in ("transactions", "customers", "articles"))
+    clean_tx, clean_cu, clean_ar = CL.prepare_tables(tx, cu, ar)
+    valid = tx.where(F.col("customer_id").isNotNull()).count()
+    assert clean_tx.count() == valid
+    assert clean_cu.count() == cu.count()
+    assert clean_cu.where(F.col("age").isNull() | F.col("FN").isNull()).count() == 0
+    assert clean_ar.count() == ar.na.drop().count()

@@ -25,7 +25,7 @@ _MODULES = {
                      "recommendation_mix"],
     sales: ["article_unit_counts", "distinct_buyers_per_article", "also_bought_ranking",
             "best_sellers_per_week", "sales_by_product_group", "customer_activity_summary",
-            "customer_recency_segments"],
+            "customer_recency_segments", "last_purchase_date", "purchase_counts"],
     catalogue: ["articles_profile", "articles_describe", "product_group_shares",
                 "garment_group_shares", "index_group_shares", "product_type_shares",
                 "product_group_by_index_group", "garment_group_by_index_group",

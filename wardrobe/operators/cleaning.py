@@ -74,3 +74,12 @@ def key_collisions(mapped: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("n_spellings"),
                        F.array_sort(F.collect_list("customer_id")).alias("spellings"))
                   .where(F.col("n_spellings") > 1))
+
+
+def prepare_tables(tx: DataFrame, customers: DataFrame, articles: DataFrame
+                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(transactions, customers, articles), each cleaned: the purchase log with log
+    price and compact key (invalid ids left out), customers with filled flags, statuses
+    and ages, and the catalogue without incomplete rows."""
+    clean_tx, _ = split_transactions(tx)
+    return clean_tx, clean_customers(customers), clean_articles(articles)

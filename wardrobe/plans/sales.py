@@ -173,3 +173,25 @@ SELECT CAST(segment AS INTEGER) AS segment,
        count(*) AS buyers, sum(units) AS units
 FROM s GROUP BY segment
 """
+
+
+def last_purchase_date(spark: SparkSession, path: str) -> DataFrame:
+    """Each buyer's latest purchase day: the anchor of their personal last-week window."""
+    rows = buyer_rows(tables.transactions(spark, path))
+    return rows.groupBy("customer_id").agg(F.max("t_dat").alias("last_dat"))
+
+
+def purchase_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Units per buyer and article over all history, repeated rows counted."""
+    rows = buyer_rows(tables.transactions(spark, path))
+    return rows.groupBy("customer_id", "article_id").agg(F.count(F.lit(1)).alias("product_count"))
+
+
+LAST_PURCHASE_DATE_SQL = """
+SELECT lower(customer_id) AS customer_id, max(t_dat) AS last_dat
+FROM transactions WHERE customer_id IS NOT NULL GROUP BY lower(customer_id)
+"""
+PURCHASE_COUNTS_SQL = """
+SELECT lower(customer_id) AS customer_id, article_id, count(*) AS product_count
+FROM transactions WHERE customer_id IS NOT NULL GROUP BY lower(customer_id), article_id
+"""
