@@ -132,3 +132,10 @@ def test_submission_file(spark, scratch):
         assert len(ids) == 12 and all(len(i) == 10 and i.isdigit() for i in ids)
     # A rerun replaces the whole output.
     assert R.write_submission(spark, ODD, out, pairs_path=f"{out}_pairs").count() == len(preds)
+
+
+def test_pair_key_round_trip(spark):
+    ids = [(1, 2), (108775015, 999999999), (-5, 7), (3, -9), (2 ** 31 - 1, -(2 ** 31))]
+    df = spark.createDataFrame(ids, "a int, b int")
+    seed, partner = P.split_pair_key(P.pair_key(F.col("a"), F.col("b")))
+    assert [tuple(r) for r in df.select(seed, partner).collect()] == ids

@@ -9,7 +9,8 @@ to the smallest id.
 The plan aggregates rows to one row per (buyer, article) map-side first, so the self-join
 sees distinct articles per buyer rather than units. The join emits, for each buyer, one
 row per (seed article, other article); those rows feed a partial aggregation by pair in
-the same task, so only combined pair scores are shuffled. A buyer with more than
+the same task, so only combined pair scores are shuffled; the pair is packed into one
+long key, which keeps the shuffled rows narrow. A buyer with more than
 ``split_above`` distinct articles is split into slices: the partner side is spread over
 the slices by article hash and the seed side is copied to each slice, so no single task
 has to expand one huge basket.
@@ -17,7 +18,7 @@ has to expand one huge basket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardrobe.functions.keys import compact_key
@@ -59,10 +60,28 @@ def co_purchase_scores(units: DataFrame, seeds: DataFrame | None = None,
     partner_side = sliced.select(
         "buyer", F.col("article_id").alias("paired_article_id"), "units",
         F.pmod(F.xxhash64("article_id"), F.col("n_slices")).cast("int").alias("slice"))
-    return (seed_side.join(partner_side, ["buyer", "slice"])
-                     .where(F.col("article_id") != F.col("paired_article_id"))
-                     .groupBy("article_id", "paired_article_id")
-                     .agg(F.sum("units").alias("score")))
+    pairs = (seed_side.join(partner_side, ["buyer", "slice"])
+                      .where(F.col("article_id") != F.col("paired_article_id")))
+    scores = pairs.groupBy(pair_key(F.col("article_id"), F.col("paired_article_id")).alias("pair")) \
+        .agg(F.sum("units").alias("score"))
+    seed, partner = split_pair_key(F.col("pair"))
+    return scores.select(seed.alias("article_id"), partner.alias("paired_article_id"), "score")
+
+
+LOW_32 = 0xFFFFFFFF
+
+
+def pair_key(seed: Column, partner: Column) -> Column:
+    """Both article ids packed into one long (seed in the high half), so the pair
+    aggregation hashes and shuffles a single narrow key."""
+    return F.shiftleft(seed.cast("long"), 32).bitwiseOR(partner.cast("long").bitwiseAND(F.lit(LOW_32)))
+
+
+def split_pair_key(key: Column) -> tuple[Column, Column]:
+    """The (seed, partner) ids of a packed pair key."""
+    low = key.bitwiseAND(F.lit(LOW_32))
+    partner = F.when(low >= 2 ** 31, low - 2 ** 32).otherwise(low).cast("int")
+    return F.shiftright(key, 32).cast("int"), partner
 
 
 def best_partner(scores: DataFrame) -> DataFrame:
@@ -71,7 +90,8 @@ def best_partner(scores: DataFrame) -> DataFrame:
     A max over (score, -partner) is an ordinary aggregate with map-side combine, so no
     sort of the pair scores is needed.
     """
-    best = F.max(F.struct(F.col("score"), (-F.col("paired_article_id")).alias("neg_partner")))
+    best = F.max(F.struct(F.col("score"),
+                          (-F.col("paired_article_id").cast("long")).alias("neg_partner")))
     return (scores.groupBy("article_id").agg(best.alias("best"))
                   .select("article_id",
                           (-F.col("best.neg_partner")).cast("int").alias("paired_article_id"),
