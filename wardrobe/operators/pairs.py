@@ -60,6 +60,12 @@ def co_purchase_scores(units: DataFrame, seeds: DataFrame | None = None,
     partner_side = sliced.select(
         "buyer", F.col("article_id").alias("paired_article_id"), "units",
         F.pmod(F.xxhash64("article_id"), F.col("n_slices")).cast("int").alias("slice"))
+    # The join multiplies its inputs by the basket sizes, which adaptive execution cannot
+    # see when it sizes partitions from the (small) inputs; both sides are therefore hashed
+    # into the configured number of partitions, which it leaves as they are.
+    n = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seed_side = seed_side.repartition(n, "buyer", "slice")
+    partner_side = partner_side.repartition(n, "buyer", "slice")
     pairs = (seed_side.join(partner_side, ["buyer", "slice"])
                       .where(F.col("article_id") != F.col("paired_article_id")))
     scores = pairs.groupBy(pair_key(F.col("article_id"), F.col("paired_article_id")).alias("pair")) \
