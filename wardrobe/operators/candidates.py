@@ -77,16 +77,14 @@ def paired_candidates(cands: DataFrame, pairs: DataFrame) -> DataFrame:
                          "seed_rank"))
 
 
-def personal_lists(cands: DataFrame, pairs: DataFrame, max_rank: int | None = None) -> DataFrame:
-    """Per buyer: own candidates in rank order, then partners not already listed.
+def personal_entries(cands: DataFrame, pairs: DataFrame, max_rank: int | None = None
+                     ) -> DataFrame:
+    """(customer_id, pos, tier, item): each candidate's own article (tier 0) and its
+    partner (tier 1), both placed at the candidate's rank.
 
     Each candidate row is looked up in ``pairs`` once (a left join; the pairs table has
-    at most one row per catalogue article) and yields two entries, its own article in
-    tier 0 and its partner in tier 1, so the candidates are read by a single consumer.
-    The entries are collected in one aggregation by buyer and merged with a sort on
-    (tier, rank) and ``array_distinct``, which keeps each article's first place. With
-    ``max_rank`` only the first ``max_rank`` own articles and their partners are used,
-    which leaves the first ``max_rank`` entries of the list unchanged.
+    at most one row per catalogue article), so the candidates have a single consumer.
+    With ``max_rank`` only the first ``max_rank`` candidates are used.
     """
     own = cands.select("customer_id", "article_id", F.col("rank").alias("pos"))
     if max_rank is not None:
@@ -95,7 +93,18 @@ def personal_lists(cands: DataFrame, pairs: DataFrame, max_rank: int | None = No
     entries = looked_up.select("customer_id", "pos", F.inline(F.array(
         F.struct(F.lit(0).alias("tier"), F.col("article_id").alias("item")),
         F.struct(F.lit(1).alias("tier"), F.col("paired_article_id").alias("item")))))
-    return ordered_items(entries.where(F.col("item").isNotNull()), ["customer_id"], "item",
+    return entries.where(F.col("item").isNotNull())
+
+
+def personal_lists(cands: DataFrame, pairs: DataFrame, max_rank: int | None = None) -> DataFrame:
+    """Per buyer: own candidates in rank order, then partners not already listed.
+
+    The entries are collected in one aggregation by buyer and merged with a sort on
+    (tier, rank) and ``array_distinct``, which keeps each article's first place. With
+    ``max_rank`` only the first ``max_rank`` own articles and their partners are used,
+    which leaves the first ``max_rank`` entries of the list unchanged.
+    """
+    return ordered_items(personal_entries(cands, pairs, max_rank), ["customer_id"], "item",
                          ["tier", "pos"], "prediction", distinct=True)
 
 

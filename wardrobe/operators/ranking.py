@@ -47,8 +47,11 @@ def ordered_items(df: DataFrame, key: Sequence[str], item: str, order: Sequence[
     With ``distinct`` an item keeps only its first place; ``array_distinct`` preserves
     first occurrences, which is what merging ranked candidate lists needs.
     """
+    return df.groupBy(*key).agg(ordered_list(item, order, distinct).alias(out))
+
+
+def ordered_list(item: str, order: Sequence[str], distinct: bool = False) -> Column:
+    """The aggregate behind ``ordered_items``, for use beside other aggregates."""
     entries = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(item))))
     items = F.transform(entries, lambda e: e[item])
-    if distinct:
-        items = F.array_distinct(items)
-    return df.groupBy(*key).agg(items.alias(out))
+    return F.array_distinct(items) if distinct else items

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardrobe.functions.columns import render_ids
 from wardrobe.operators import candidates as C
 from wardrobe.operators import pairs as P
+from wardrobe.operators.ranking import ordered_list
 from wardrobe.session import new_run_dir
 from wardrobe.sources import files, tables
 from wardrobe.sources.schemas import PAIRS, SUBMISSION
@@ -232,15 +233,18 @@ def recommendation_mix(spark: SparkSession, path: str) -> DataFrame:
     co-purchase partners, or best sellers, plus how many targets have no history.
 
     Own articles fill the first slots, partners the next ones and best sellers the rest,
-    so the split follows from the number of own candidates and the personal list length.
+    so the split follows from the number of own candidates and the personal list length,
+    both taken from one aggregation of the personal entries.
     """
     tx = tables.transactions(spark, path)
-    cands = C.repurchase_candidates(tx, DAYS)
-    personal = C.personal_lists(cands, P.purchased_together(tx), max_rank=K)
-    n_own = cands.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_own"))
+    entries = C.personal_entries(C.repurchase_candidates(tx, DAYS), P.purchased_together(tx),
+                                 max_rank=K)
+    per_buyer = entries.groupBy("customer_id").agg(
+        ordered_list("item", ["tier", "pos"], distinct=True).alias("prediction"),
+        F.count_if(F.col("tier") == 0).alias("n_own"))
     listed = (tables.targets(spark, path)
               .select(F.lower("customer_id").alias("customer_id"))
-              .join(personal, "customer_id", "left").join(n_own, "customer_id", "left"))
+              .join(per_buyer, "customer_id", "left"))
     own = F.least(F.coalesce(F.col("n_own"), F.lit(0)), F.lit(K))
     personal_len = F.least(F.coalesce(F.size("prediction"), F.lit(0)), F.lit(K))
     return listed.agg(
