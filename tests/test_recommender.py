@@ -11,6 +11,7 @@ from tests.conftest import MEDIUM, ODD
 from wardrobe.operators import candidates as C
 from wardrobe.operators import pairs as P
 from wardrobe.plans import recommendation as R
+from wardrobe.plans import sales
 from wardrobe.sources import tables
 from wardrobe.sources.schemas import TARGETS, TRANSACTIONS
 
@@ -139,3 +140,15 @@ def test_pair_key_round_trip(spark):
     df = spark.createDataFrame(ids, "a int, b int")
     seed, partner = P.split_pair_key(P.pair_key(F.col("a"), F.col("b")))
     assert [tuple(r) for r in df.select(seed, partner).collect()] == ids
+
+
+def test_mix_slots_add_up(spark):
+    mix = R.recommendation_mix(spark, ODD).collect()[0]
+    assert mix.own_slots + mix.partner_slots + mix.popular_slots == 12 * mix.n_targets
+    assert 0 <= mix.cold_start <= mix.n_targets
+
+
+def test_recency_segments_cover_all_buyers(spark):
+    segs = sales.customer_recency_segments(spark, ODD).collect()
+    buyers = C.buyer_rows(tables.transactions(spark, ODD)).select("customer_id").distinct().count()
+    assert sum(r.buyers for r in segs) == buyers
