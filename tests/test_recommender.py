@@ -104,11 +104,11 @@ def test_every_target_gets_twelve(spark, path):
     assert dedup.where(F.size(F.array_distinct("prediction")) != 12).count() == 0
 
 
-@pytest.mark.parametrize("split_above", [1, 3, 1000])
-def test_slicing_heavy_buyers_keeps_pairs(spark, split_above):
+@pytest.mark.parametrize("slice_size", [1, 3, 1000])
+def test_slicing_heavy_buyers_keeps_pairs(spark, slice_size):
     tx = tables.transactions(spark, ODD)
-    plain = P.purchased_together(tx, split_above=10 ** 9)
-    sliced = P.purchased_together(tx, split_above=split_above)
+    plain = P.purchased_together(tx, slice_size=10 ** 9)
+    sliced = P.purchased_together(tx, slice_size=slice_size)
     assert plain.exceptAll(sliced).count() == 0 and sliced.exceptAll(plain).count() == 0
 
 

@@ -14,7 +14,8 @@ from __future__ import annotations
 import argparse
 
 from wardrobe.plans import (age_model, approximate, catalogue, cleaning, customers,
-                            evaluation, exploration, purchases, recommendation, sales)
+                            evaluation, exploration, purchases, recommendation, retention,
+                            sales)
 from wardrobe.session import build_session
 from wardrobe.streaming import daily_sales, repurchase, rolling_best_sellers
 
@@ -29,10 +30,11 @@ _MODULES = {
     catalogue: ["articles_profile", "articles_describe", "product_group_shares",
                 "garment_group_shares", "index_group_shares", "product_type_shares",
                 "product_group_by_index_group", "garment_group_by_index_group",
-                "index_name_by_index_group", "top_product_types"],
+                "index_name_by_index_group", "top_product_types", "articles_head_tail"],
     customers: ["customers_profile", "customers_describe", "customer_missingness_patterns",
                 "customer_attribute_counts", "club_status_means", "flag_correlation",
-                "age_outliers", "age_box_stats", "age_histogram", "age_percentiles"],
+                "age_outliers", "age_box_stats", "age_histogram", "age_percentiles",
+                "customers_head_tail"],
     purchases: ["transactions_profile", "transactions_describe", "transactions_head_tail",
                 "counts_per_customer", "date_coverage", "sales_channel_shares",
                 "price_skewness", "price_histogram", "price_outlier_fences",
@@ -44,6 +46,7 @@ _MODULES = {
     approximate: ["approx_price_percentiles", "approx_buyers_per_article",
                   "approx_popular_articles"],
     evaluation: ["recommendation_holdout_map12"],
+    retention: ["repurchase_intervals", "customer_cohort_retention"],
     age_model: ["customer_age_from_purchases"],
     exploration: ["articles_exploration", "transactions_exploration", "customers_exploration"],
     daily_sales: ["streaming_daily_channel_sales"],
@@ -66,10 +69,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding the retail tables")
     parser.add_argument("--out", help="store the result here as Parquet, replacing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not storing")
+    parser.add_argument("--pairs", help="score from the pairs stored here instead of mining them")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.tables)
+    options = {"pairs_path": args.pairs} if args.pairs else {}
+    result = JOBS[args.job](spark, args.tables, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

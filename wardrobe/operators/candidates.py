@@ -7,6 +7,8 @@ unit sold, so repeated rows are counted, never de-duplicated.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,18 +48,11 @@ def repurchase_candidates(tx: DataFrame, days: int = 7) -> DataFrame:
     ``product_count`` is the units bought in that window, ``last_dat`` the latest day,
     and ``rank`` orders a buyer's articles by units, then recency, then article id.
 
-    Rows are first combined to (buyer, article, day) map-side, which bounds the work of a
-    buyer with a huge number of rows by the articles times days they touched. Those rows
-    are shuffled once by buyer; the buyer's last day (a window maximum), the window
-    filter, the per-article totals and the ranking all run on that one partitioning.
+    ``recent_purchases`` keeps only the last days of every buyer, and those rows are combined
+    per article map-side, so the ranking never sees a buyer's whole history.
     """
-    daily = (buyer_rows(tx).groupBy("customer_id", "article_id", "t_dat")
-                           .agg(F.count(F.lit(1)).alias("units")))
-    window_end = F.max("t_dat").over(Window.partitionBy("customer_id"))
-    recent = (daily.withColumn("window_end", window_end)
-                   .where(F.datediff(F.col("window_end"), F.col("t_dat")) < days))
-    cands = recent.groupBy("customer_id", "article_id").agg(
-        F.sum("units").alias("product_count"), F.max("t_dat").alias("last_dat"))
+    cands = recent_purchases(tx, days).groupBy("customer_id", "article_id").agg(
+        F.count(F.lit(1)).alias("product_count"), F.max("t_dat").alias("last_dat"))
     w = Window.partitionBy("customer_id").orderBy(
         F.col("product_count").desc(), F.col("last_dat").desc(), F.col("article_id").asc())
     return cands.withColumn("rank", F.row_number().over(w))
@@ -108,15 +103,18 @@ def personal_lists(cands: DataFrame, pairs: DataFrame, max_rank: int | None = No
                          ["tier", "pos"], "prediction", distinct=True)
 
 
-def popular_articles(tx: DataFrame, days: int = 7, k: int = 12) -> DataFrame:
-    """The ``k`` articles with most units in the last ``days`` days of the table.
+def popular_articles(tx: DataFrame, days: int = 7, k: int = 12,
+                     since: datetime.date | None = None) -> DataFrame:
+    """The ``k`` articles with most units in the last ``days`` days of the table, or from the
+    day ``since`` on.
 
     The window start is a scalar subquery over the same rows, computed once; the top-k
     keeps at most ``k`` rows per task before merging.
     """
     rows = tx.where(F.col("customer_id").isNotNull()).select("t_dat", "article_id")
-    since = rows.select(F.date_sub(F.max("t_dat"), days - 1)).scalar()
-    units = (rows.where(F.col("t_dat") >= since)
+    start = (F.lit(since) if since is not None
+             else rows.select(F.date_sub(F.max("t_dat"), days - 1)).scalar())
+    units = (rows.where(F.col("t_dat") >= start)
                  .groupBy("article_id").agg(F.count(F.lit(1)).alias("units")))
     return top_k(units, [F.col("units").desc(), F.col("article_id").asc()], k)
 

@@ -10,10 +10,10 @@ The plan aggregates rows to one row per (buyer, article) map-side first, so the
 sees distinct articles per buyer rather than units. The join emits, for each buyer, one
 row per (seed article, other article); those rows feed a partial aggregation by pair in
 the same task, so only combined pair scores are shuffled; the pair is packed into one
-long key, which keeps the shuffled rows narrow. A buyer with more than
-``split_above`` distinct articles is split into slices: the partner side is spread over
-the slices by article hash and the seed side is copied to each slice, so no single task
-has to expand one huge basket.
+long key, which keeps the shuffled rows narrow. Baskets are dealt into slices of about
+``slice_size`` articles: the partner side is spread over the slices by article hash and the
+seed side is copied to each slice, so no single task has to expand one huge basket. The
+counts are stored once, and the number of pairs they will make sets the join's partitions.
 """
 
 from __future__ import annotations
@@ -21,52 +21,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardrobe.functions.keys import compact_key
+from wardrobe.functions.keys import buyer, compact_key
+from wardrobe.session import materialize
 
-DEFAULT_SPLIT_ABOVE = 512
+SLICE_SIZE = 512
+PAIRS_PER_TASK = 4_000_000
+BUYER = ["buyer", "unkeyed_id"]
 
 
 def buyer_article_units(tx: DataFrame) -> DataFrame:
-    """(buyer, article_id, units): units of each article per buyer over all history.
+    """(buyer, unkeyed_id, article_id, units): units of each article per buyer over all
+    history.
 
     The buyer is the compact 64-bit key of the customer id, which identifies the same
-    buyer as the lower-cased id and makes the shuffled rows much narrower.
+    buyer as the lower-cased id and makes the shuffled rows much narrower. An id without a
+    key, such as one that is not hexadecimal, is kept in lower case as ``unkeyed_id``.
     """
+    key = compact_key(F.col("customer_id"))
     return (tx.where(F.col("customer_id").isNotNull())
-              .select(compact_key(F.col("customer_id")).alias("buyer"), "article_id")
-              .where(F.col("buyer").isNotNull())
-              .groupBy("buyer", "article_id").agg(F.count(F.lit(1)).alias("units")))
+              .select(F.coalesce(key, F.lit(0)).alias("buyer"),
+                      F.when(key.isNull(), buyer(F.col("customer_id"))).otherwise("").alias("unkeyed_id"),
+                      "article_id")
+              .groupBy(*BUYER, "article_id").agg(F.count(F.lit(1)).alias("units")))
 
 
 def co_purchase_scores(units: DataFrame, seeds: DataFrame | None = None,
-                       split_above: int = DEFAULT_SPLIT_ABOVE) -> DataFrame:
+                       slice_size: int = SLICE_SIZE) -> DataFrame:
     """(article_id, paired_article_id, score) for every pair bought by a shared buyer.
 
-    ``units`` has one row per (buyer, article_id). With ``seeds`` (a frame with an
+    ``units`` has one row per buyer and article. With ``seeds`` (a frame with an
     ``article_id`` column) only those articles are scored as the first article, which is
-    lossless for them. Basket sizes come from a window over ``units`` partitioned by
-    buyer, so both sides of the self-join are projections of one partitioned subplan.
+    lossless for them. The counts and basket sizes are stored, so both sides of the
+    self-join read the stored table instead of the purchase log.
     """
-    n_articles = F.count(F.lit(1)).over(Window.partitionBy("buyer"))
-    sliced = units.withColumn(
-        "n_slices", F.when(n_articles > split_above,
-                           F.ceil(n_articles / split_above)).otherwise(1).cast("int"))
+    n_articles = F.count(F.lit(1)).over(Window.partitionBy(*BUYER))
+    sliced = materialize(units.withColumn("n_articles", n_articles), "baskets").withColumn(
+        "n_slices", F.ceil(F.col("n_articles") / slice_size).cast("int"))
     seed_side = sliced
     if seeds is not None:
         seed_side = sliced.join(seeds.select("article_id").distinct(), "article_id", "left_semi")
     seed_side = seed_side.select(
-        "buyer", "article_id",
+        *BUYER, "article_id",
         F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice"))
     partner_side = sliced.select(
-        "buyer", F.col("article_id").alias("paired_article_id"), "units",
+        *BUYER, F.col("article_id").alias("paired_article_id"), "units",
         F.pmod(F.xxhash64("article_id"), F.col("n_slices")).cast("int").alias("slice"))
     # The join multiplies its inputs by the basket sizes, which adaptive execution cannot
     # see when it sizes partitions from the (small) inputs; both sides are therefore hashed
-    # into the configured number of partitions, which it leaves as they are.
-    n = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seed_side = seed_side.repartition(n, "buyer", "slice")
-    partner_side = partner_side.repartition(n, "buyer", "slice")
-    pairs = (seed_side.join(partner_side, ["buyer", "slice"])
+    # into a number of partitions that follows from the pairs to come: each article of a
+    # basket meets all of its articles.
+    expected = sliced.agg(F.sum("n_articles")).first()[0] or 0
+    configured = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(configured, -(-expected // PAIRS_PER_TASK))
+    seed_side = seed_side.repartition(n, *BUYER, "slice")
+    partner_side = partner_side.repartition(n, *BUYER, "slice")
+    pairs = (seed_side.join(partner_side, [*BUYER, "slice"])
                       .where(F.col("article_id") != F.col("paired_article_id")))
     scores = pairs.groupBy(pair_key(F.col("article_id"), F.col("paired_article_id")).alias("pair")) \
         .agg(F.sum("units").alias("score"))
@@ -105,6 +114,6 @@ def best_partner(scores: DataFrame) -> DataFrame:
 
 
 def purchased_together(tx: DataFrame, seeds: DataFrame | None = None,
-                       split_above: int = DEFAULT_SPLIT_ABOVE) -> DataFrame:
+                       slice_size: int = SLICE_SIZE) -> DataFrame:
     """The pairs table: one row per article whose buyers bought something else."""
-    return best_partner(co_purchase_scores(buyer_article_units(tx), seeds, split_above))
+    return best_partner(co_purchase_scores(buyer_article_units(tx), seeds, slice_size))

@@ -11,7 +11,6 @@ customers (id ending in 0 or 8) are scored like any other.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -66,9 +65,8 @@ def purchase_features(tx: DataFrame, articles: DataFrame) -> DataFrame:
         F.avg((F.col("sales_channel_id") == 2).cast("double")).alias("online"),
         F.log1p(F.count(F.lit(1))).alias("log_units"))
     joined = dense.join(totals, "customer_id").na.fill(0.0, ["log_price"])
-    return VectorAssembler(inputCols=["share_vec", "log_price", "online", "log_units"],
-                           outputCol="features").transform(
-        joined.withColumn("share_vec", array_to_vector("shares")))
+    return joined.withColumn("features", array_to_vector(
+        F.concat("shares", F.array("log_price", "online", "log_units"))))
 
 
 def predict_age(customers: DataFrame, tx: DataFrame, articles: DataFrame) -> DataFrame:

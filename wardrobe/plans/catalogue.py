@@ -13,6 +13,11 @@ from wardrobe.sources import tables
 from wardrobe.sources.schemas import ARTICLES
 
 
+def articles_head_tail(spark: SparkSession, path: str) -> DataFrame:
+    """The first and last five rows of the table by article_id."""
+    return ST.head_tail(tables.articles(spark, path), ["article_id"], 5)
+
+
 def _articles(spark: SparkSession, path: str) -> DataFrame:
     return tables.articles(spark, path)
 
@@ -87,3 +92,4 @@ SELECT product_type_name, count(*) AS count,
 FROM articles WHERE product_type_name IS NOT NULL GROUP BY product_type_name
 QUALIFY rank <= 20
 """
+ARTICLES_HEAD_TAIL_SQL = sql_text.head_tail_sql("articles", "article_id", ARTICLES.names)

@@ -13,9 +13,9 @@ from wardrobe.session import new_run_dir
 from wardrobe.sources import files, tables
 from wardrobe.sources.schemas import ARTICLES, CUSTOMERS
 
-# Text that marks a missing value when customer data is read back from CSV, besides an
-# empty field. The string None is deliberately absent: it is a real news-frequency value.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "<NA>")
+# The writer marks a missing value with an empty field and nothing else, so every other text,
+# such as None or NA, is a value.
+MISSING_TOKENS = ("",)
 
 
 def write_clean_transactions(spark: SparkSession, path: str, out: str) -> DataFrame:

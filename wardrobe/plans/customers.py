@@ -16,6 +16,11 @@ AGE_BINS = 50
 AGE_PERCENTILES = (0.10, 0.20, 0.30, 0.40, 0.50, 0.60, 0.70, 0.80, 0.90, 0.95, 0.99)
 
 
+def customers_head_tail(spark: SparkSession, path: str) -> DataFrame:
+    """The first and last five rows of the table by customer_id."""
+    return ST.head_tail(tables.customers(spark, path), ["customer_id"], 5)
+
+
 def customers_profile(spark: SparkSession, path: str) -> DataFrame:
     """Shape, column types and null count per customer column."""
     return PR.table_profile(tables.customers(spark, path))
@@ -61,11 +66,15 @@ def club_status_means(spark: SparkSession, path: str) -> DataFrame:
 
 
 def flag_correlation(spark: SparkSession, path: str) -> DataFrame:
-    """Pearson correlation of FN and Active with missing flags counted as 0."""
+    """Pearson correlation of FN and Active with missing flags counted as 0; null if either
+    is constant."""
     c = tables.customers(spark, path)
     fn = F.coalesce(F.col("FN"), F.lit(0.0))
     active = F.coalesce(F.col("Active"), F.lit(0.0))
-    return c.agg(F.count(F.lit(1)).alias("n"), F.corr(fn, active).alias("corr"))
+    # ``corr`` raises an error for a constant column, so the quotient is written out.
+    spread = F.stddev_pop(fn) * F.stddev_pop(active)
+    return c.agg(F.count(F.lit(1)).alias("n"),
+                 F.try_divide(F.covar_pop(fn, active), spread).alias("corr"))
 
 
 def age_outliers(spark: SparkSession, path: str) -> DataFrame:
@@ -127,3 +136,4 @@ AGE_BOX_STATS_SQL = sql_text.box_sql("SELECT age AS x FROM customers WHERE age I
 AGE_HISTOGRAM_SQL = sql_text.histogram_sql("SELECT age AS x FROM customers", str(AGE_BINS))
 AGE_PERCENTILES_SQL = (sql_text.describe_sql("customers", ["age"], AGE_PERCENTILES)
                        .replace("""SELECT 'age' AS "column", """, "SELECT "))
+CUSTOMERS_HEAD_TAIL_SQL = sql_text.head_tail_sql("customers", "customer_id", CUSTOMERS.names)

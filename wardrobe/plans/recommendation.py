@@ -3,6 +3,8 @@ twelve-article recommendation for every target customer."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,42 +45,53 @@ def purchased_together(spark: SparkSession, path: str) -> DataFrame:
     return mine_pairs(spark, path, new_run_dir(spark, "pairs"))
 
 
-def paired_candidates(spark: SparkSession, path: str) -> DataFrame:
+def _pairs(spark: SparkSession, path: str, pairs_path: str | None) -> DataFrame:
+    """The pairs stored by ``mine_pairs`` at ``pairs_path``, or newly mined ones."""
+    if pairs_path is not None:
+        return files.read_stored(spark, pairs_path, PAIRS)
+    return P.purchased_together(tables.transactions(spark, path))
+
+
+def paired_candidates(spark: SparkSession, path: str, pairs_path: str | None = None) -> DataFrame:
     """Partners of each buyer's recent articles, placed by the best seed rank."""
     tx = tables.transactions(spark, path)
-    return C.paired_candidates(C.repurchase_candidates(tx, DAYS), P.purchased_together(tx))
+    return C.paired_candidates(C.repurchase_candidates(tx, DAYS), _pairs(spark, path, pairs_path))
 
 
-def personal_candidates(spark: SparkSession, path: str) -> DataFrame:
+def personal_candidates(spark: SparkSession, path: str, pairs_path: str | None = None) -> DataFrame:
     """Per buyer, the uncut personal list: own recent articles, then new partners."""
     tx = tables.transactions(spark, path)
-    return C.personal_lists(C.repurchase_candidates(tx, DAYS), P.purchased_together(tx))
+    return C.personal_lists(C.repurchase_candidates(tx, DAYS), _pairs(spark, path, pairs_path))
 
 
-def popular_articles(spark: SparkSession, path: str) -> DataFrame:
-    """The twelve best sellers of the table's last seven days."""
-    return C.popular_articles(tables.transactions(spark, path), DAYS, K)
+def popular_articles(spark: SparkSession, path: str, since: datetime.date | None = None) -> DataFrame:
+    """The twelve best sellers of the table's last seven days, or from ``since`` on."""
+    return C.popular_articles(tables.transactions(spark, path), DAYS, K, since)
 
 
-def _scored(spark: SparkSession, path: str, dedupe: bool, pairs: DataFrame | None = None
-            ) -> DataFrame:
+def _scored(spark: SparkSession, path: str, dedupe: bool, pairs_path: str | None = None,
+            since: datetime.date | None = None) -> DataFrame:
     tx = tables.transactions(spark, path)
     cands = C.repurchase_candidates(tx, DAYS)
-    if pairs is None:
-        pairs = P.purchased_together(tx)
-    personal = C.personal_lists(cands, pairs, max_rank=K)
-    popular = C.popular_articles(tx, DAYS, K)
+    personal = C.personal_lists(cands, _pairs(spark, path, pairs_path), max_rank=K)
+    popular = C.popular_articles(tx, DAYS, K, since)
     return C.recommend(tables.targets(spark, path), personal, popular, K, dedupe)
 
 
-def recommend_top12(spark: SparkSession, path: str) -> DataFrame:
-    """Twelve article ids per target: personal list, then best sellers, repeats allowed."""
-    return _scored(spark, path, dedupe=False)
+def recommend_top12(spark: SparkSession, path: str, pairs_path: str | None = None,
+                    since: datetime.date | None = None) -> DataFrame:
+    """Twelve article ids per target: personal list, then best sellers, repeats allowed.
+
+    ``pairs_path`` names pairs stored by ``mine_pairs``, so that scoring need not mine them;
+    ``since`` is the first day that counts for best sellers.
+    """
+    return _scored(spark, path, False, pairs_path, since)
 
 
-def recommend_deduped(spark: SparkSession, path: str) -> DataFrame:
+def recommend_deduped(spark: SparkSession, path: str, pairs_path: str | None = None,
+                      since: datetime.date | None = None) -> DataFrame:
     """As ``recommend_top12`` with every article at most once per customer."""
-    return _scored(spark, path, dedupe=True)
+    return _scored(spark, path, True, pairs_path, since)
 
 
 def write_submission(spark: SparkSession, path: str, out: str,
@@ -92,8 +105,7 @@ def write_submission(spark: SparkSession, path: str, out: str,
     if pairs_path is None:
         pairs_path = f"{out.rstrip('/')}_pairs"
         mine_pairs(spark, path, pairs_path)
-    pairs = files.read_stored(spark, pairs_path, PAIRS)
-    scored = _scored(spark, path, dedupe=False, pairs=pairs)
+    scored = _scored(spark, path, False, pairs_path)
     files.write_csv(scored.select("customer_id", render_ids(F.col("prediction")).alias("prediction")),
                     out)
     return files.read_csv(spark, out, SUBMISSION)

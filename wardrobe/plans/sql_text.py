@@ -92,3 +92,12 @@ def fences_sql(source: str, settings: Sequence[tuple[float, float]]) -> str:
        quantile_cont(x, {q3}) + 1.5 * (quantile_cont(x, {q3}) - quantile_cont(x, {q1})) AS up_limit
 FROM ({source})""" for q1, q3 in settings]
     return "\nUNION ALL\n".join(parts)
+
+
+def head_tail_sql(table: str, key: str, columns: Sequence[str]) -> str:
+    """SQL for the first and last five rows of ``table`` in the order of a unique ``key``."""
+    picked = ", ".join(columns)
+    side = ("(SELECT '{0}' AS side, CAST(row_number() OVER (ORDER BY {1}{2}) AS INTEGER) AS pos, {3}"
+            " FROM {4} QUALIFY pos <= 5)")
+    return " UNION ALL ".join(side.format(name, key, order, picked, table)
+                              for name, order in (("head", ""), ("tail", " DESC")))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wardrobe.session import new_run_dir
 from wardrobe.streaming import io
@@ -23,11 +24,14 @@ def daily_channel_totals(stream: DataFrame) -> DataFrame:
 
 def run_daily_channel_sales(spark: SparkSession, path: str, out: str, checkpoint: str,
                             files_per_batch: int | None = None,
-                            continuous: str | None = None) -> DataFrame:
-    """Run the stream and return the current totals read from the result log."""
+                            continuous: str | None = None) -> DataFrame | StreamingQuery:
+    """Run the stream and return the current totals read from the result log; with
+    ``continuous`` the running query is returned instead."""
     totals = daily_channel_totals(io.purchase_stream(spark, path, files_per_batch))
-    io.run_to_end(totals, lambda df, batch_id: io.append_batch(df, out, batch_id),
+    query = io.run_to_end(totals, lambda df, batch_id: io.append_batch(df, out, batch_id),
                   checkpoint, continuous=continuous)
+    if continuous:
+        return query
     return current_daily_channel_sales(spark, out)
 
 

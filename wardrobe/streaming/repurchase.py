@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardrobe.functions.keys import buyer
@@ -89,11 +90,14 @@ def candidate_updates(stream: DataFrame) -> DataFrame:
 
 def run_repurchase_candidates(spark: SparkSession, path: str, out: str, checkpoint: str,
                               files_per_batch: int | None = None,
-                              continuous: str | None = None) -> DataFrame:
-    """Run the stream and return the current candidates read from the result log."""
+                              continuous: str | None = None) -> DataFrame | StreamingQuery:
+    """Run the stream and return the current candidates read from the result log; with
+    ``continuous`` the running query is returned instead."""
     updates = candidate_updates(io.purchase_stream(spark, path, files_per_batch))
-    io.run_to_end(updates, lambda df, batch_id: io.append_batch(df, out, batch_id),
+    query = io.run_to_end(updates, lambda df, batch_id: io.append_batch(df, out, batch_id),
                   checkpoint, continuous=continuous)
+    if continuous:
+        return query
     return current_repurchase_candidates(spark, out)
 
 

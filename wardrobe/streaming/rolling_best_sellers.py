@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wardrobe.operators.ranking import top_k_per_group
 from wardrobe.session import new_run_dir
@@ -61,10 +62,13 @@ def _sink(spark: SparkSession, out: str):
 
 def run_rolling_best_sellers(spark: SparkSession, path: str, out: str, checkpoint: str,
                              files_per_batch: int | None = None,
-                             continuous: str | None = None) -> DataFrame:
-    """Run the stream and return the current rankings read from the result log."""
+                             continuous: str | None = None) -> DataFrame | StreamingQuery:
+    """Run the stream and return the current rankings read from the result log; with
+    ``continuous`` the running query is returned instead."""
     units = day_article_units(io.purchase_stream(spark, path, files_per_batch))
-    io.run_to_end(units, _sink(spark, out), checkpoint, continuous=continuous)
+    query = io.run_to_end(units, _sink(spark, out), checkpoint, continuous=continuous)
+    if continuous:
+        return query
     return current_rolling_best_sellers(spark, out)
 
 
