@@ -98,8 +98,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     def judge(rules: pd.DataFrame, pages: pd.DataFrame) -> pd.DataFrame:
         pages, rules = (x.sort_values("key", kind="stable") for x in (pages, rules))
         found = sweep(rules, pages)
-        return pages[["page_id", "host", "path"]].assign(
-            rule=[f and f[0] for f in found], verdict=[f[1] if f else default for f in found])
+        texts = {"host": list(pages.host), "path": list(pages.path), "rule": [f and f[0] for f in found],
+                 "verdict": [f[1] if f else default for f in found]}
+        return pd.DataFrame({"page_id": pages.page_id.array} | {
+            name: pd.Series(column, dtype=object) for name, column in texts.items()})
 
     id_type = pages.schema["page_id"].dataType.simpleString()
     return (entries.groupBy("range").cogroup(keyed.withColumn("range", range_of("key", spread)).groupBy("range"))
