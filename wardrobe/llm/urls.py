@@ -74,11 +74,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     keyed = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"),
                          F.xxhash64("page_id", "url").alias("draw"))
     keyed = keyed.select("page_id", "host", "path", host_key(F.col("host")).alias("key"), "draw")
-    ranges = 1 + keyed.count() // RANGE_ROWS
-    ranges = max(ranges, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # The rows with the smallest hashes are a random sample; a second hash spreads equal keys.
+    n_pages = keyed.count()
+    ranges = max(1 + n_pages // RANGE_ROWS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # The hash picks about SAMPLE_ROWS rows of any table; a second hash spreads equal keys.
     spread = F.xxhash64(F.lit(1), "draw")
-    sample = sorted(map(tuple, keyed.orderBy("draw").limit(SAMPLE_ROWS).select("key", spread).collect()))
+    picked = keyed.where(F.pmod("draw", F.lit(max(n_pages, 1))) < SAMPLE_ROWS)
+    sample = sorted(map(tuple, picked.select("key", spread).distinct().collect()))
     bounds = [sample[i * len(sample) // ranges] for i in range(1, ranges)] if sample else []
 
     @F.arrow_udf(T.IntegerType())
