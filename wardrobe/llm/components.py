@@ -2,8 +2,9 @@
 
 Each step is an aggregation and a join on the node, so a node with very many links is
 combined map-side and split by adaptive execution; the links shrink to stars in a
-logarithmic number of steps. Every step is stored in the shared folder, which cuts the
-lineage and outlives a lost executor.
+logarithmic number of steps. The joins always sort and merge, so that no links pass through
+the driver to be broadcast. Every step is stored in the shared folder, which cuts the lineage
+and outlives a lost executor.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Every neighbour above a node is linked to the node's smallest neighbour."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """A node and its neighbours below it are linked to the smallest of them."""
     least = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = links.join(least.hint("merge"), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(least.withColumnRenamed("m", "b")).distinct()
 
 

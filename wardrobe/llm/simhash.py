@@ -16,6 +16,8 @@ bits is linked to it alone. Such a link spans at most three bits, so it is true,
 fingerprints within three bits share a variant with a centre, so none is lost. Odd distances
 only occur between fingerprints of different parity, so only odd ones emit two-bit variants.
 
+Joins are sorted and merged, so no table of fingerprints passes through the driver.
+
 Null and blank texts have fingerprint zero and are linked like any other text.
 """
 
@@ -103,7 +105,7 @@ def _ball_links(prints: DataFrame) -> DataFrame:
     odd = prints.where(F.bit_count("fp") % 2 == 1)
     wide = odd.select("fp", _explode(_flips(64, 2)).alias("flip")).select("fp", variant)
     centres = close.groupBy("key").agg(F.min("fp").alias("centre"))
-    return (close.unionByName(wide).join(centres, "key").where("fp <> centre")
+    return (close.unionByName(wide).join(centres.hint("merge"), "key").where("fp <> centre")
                  .select(F.col("fp").alias("a"), F.col("centre").alias("b")).distinct())
 
 
@@ -113,17 +115,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     prints = materialize(docs.select("doc_id", fingerprint(F.col("text")).alias("fp")), "fingerprints")
     nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
     roots = connected_components(fingerprint_links(nodes.select("fp")))
-    rooted = (nodes.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+    rooted = (nodes.join(roots.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
                    .select("fp", "least", F.coalesce("root", "fp").alias("root")))
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return prints.join(rooted.join(groups, "root").select("fp", "component_id"), "fp")
+    return prints.join(rooted.join(groups.hint("merge"), "root").select("fp", "component_id").hint("merge"), "fp")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document has the smallest id of its group. Rows without an
     id stay."""
     copies = near_duplicates(docs.select("doc_id", "text")).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
