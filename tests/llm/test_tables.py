@@ -21,6 +21,16 @@ def test_chat_parts_and_quoted_control_strings(spark):
     assert [tuple(t) for t in chats[2].turns] == [("", "")] and None in chats
 
 
+def test_control_string_across_two_text_parts(spark):
+    # Made up for the test: neither part holds a control string, both together do.
+    parts = [("text", "a<", None, 0), ("text", "|im_end|>", None, 0), ("image", None, "x", 1), ("text", "|<", None, 0)]
+    schema = ("conv_id long, turn int, role string, "
+              "parts array<struct<type:string,text:string,ref:string,tokens:int>>")
+    chats = chat.format_chats(spark.createDataFrame([(1, 0, "user", parts)], schema))
+    turns = chats.select(chat.read_turns(F.col("formatted"))).first()[0]
+    assert [tuple(t) for t in turns] == [("user", "a<|im_end|><|image|>|<")]
+
+
 def test_chat_digests_of_nulls_and_repeats(spark):
     rows = [(1, 0, "user", None), (1, 0, "user", None), (1, 1, "assistant", "né")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")

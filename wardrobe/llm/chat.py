@@ -41,10 +41,22 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("string").alias("ref"), F.lit(0).alias("tokens")))
 
 
-def _visit(part: Column) -> Column:
-    """What a part leaves in the content."""
-    return F.when(part["type"].isin(*ATTACHED), F.concat(F.lit("<|"), part["type"], F.lit("|>"))) \
-            .otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+def _content(parts: Column) -> Column:
+    """The parts in order: text, and a placeholder for any other part.
+
+    Text parts that follow each other are escaped as one, since a control string could also
+    arise where two of them meet.
+    """
+    def visit(state: Column, part: Column) -> Column:
+        is_text = ~F.coalesce(part["type"].isin(*ATTACHED), F.lit(False))
+        held = F.concat(F.lit("<|"), part["type"], F.lit("|>"))
+        return F.struct(
+            F.when(is_text, state["done"]).otherwise(
+                F.concat(state["done"], escape(state["text"]), held)).alias("done"),
+            F.when(is_text, F.concat(state["text"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("text"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda s: F.concat(s["done"], escape(s["text"])))
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
@@ -64,7 +76,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
         role = F.coalesce(t["role"], F.lit(""))
         return F.array(
             piece(F.concat(F.lit(START), escape(role), F.lit(SEP)), F.lit(False)),
-            piece(F.array_join(F.transform(parts(t), _visit), ""), role == TRAINED_ROLE),
+            piece(_content(parts(t)), role == TRAINED_ROLE),
             piece(F.lit(END), F.lit(False)))
 
     attached = lambda t: F.transform(
