@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import argparse
 
-from wardrobe.plans import (age_model, approximate, catalogue, cleaning, customers,
-                            evaluation, exploration, purchases, recommendation, retention,
-                            sales)
+from wardrobe.plans import (age_model, approximate, baskets, catalogue, cleaning,
+                            customers, evaluation, exploration, purchases, recommendation,
+                            retention, sales)
 from wardrobe.session import build_session
 from wardrobe.streaming import daily_sales, repurchase, rolling_best_sellers
 
@@ -45,7 +45,9 @@ _MODULES = {
                "customers_csv_round_trip"],
     approximate: ["approx_price_percentiles", "approx_buyers_per_article",
                   "approx_popular_articles"],
-    evaluation: ["recommendation_holdout_map12"],
+    baskets: ["basket_rules"],
+    evaluation: ["recommendation_holdout_map12", "recommendation_holdout_by_segment",
+                 "pair_score_stability"],
     retention: ["repurchase_intervals", "customer_cohort_retention"],
     age_model: ["customer_age_from_purchases"],
     exploration: ["articles_exploration", "transactions_exploration", "customers_exploration"],
