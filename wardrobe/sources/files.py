@@ -51,14 +51,23 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             null_tokens: Sequence[str] = ()) -> DataFrame:
+             null_tokens: Sequence[str] = (), multi_line: bool = True,
+             bad_line: str | None = None) -> DataFrame:
     """Read a headered CSV folder with a declared schema.
 
     The header must name the declared columns (checked, not assumed). An empty unquoted
     field is missing; each of ``null_tokens`` also marks a missing value in a text
     column. Other text, such as the string ``None``, is kept as it is.
+
+    Without ``multi_line`` large files are split over tasks, for tables whose fields hold no
+    line breaks. A line that does not fit the schema stops the read; with ``bad_line`` it is
+    kept in a text column of that name instead, which is null for all other lines.
     """
-    df = spark.read.schema(schema).options(**_CSV_READ, emptyValue=_EMPTY_MARK).csv(path)
+    options = _CSV_READ | {"emptyValue": _EMPTY_MARK, "multiLine": str(multi_line).lower()}
+    if bad_line:
+        schema = T.StructType([*schema.fields, T.StructField(bad_line, T.StringType())])
+        options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": bad_line}
+    df = spark.read.schema(schema).options(**options).csv(path)
     tokens = [t for t in null_tokens if t != ""]
 
     def text(name: str):
