@@ -8,7 +8,7 @@ from wardrobe.plans import exploration as EX
 from wardrobe.plans import purchases
 
 JOBS = [(EX.articles_exploration, EX.ARTICLE_REPORTS),
-        (EX.transactions_exploration, EX.TRANSACTION_REPORTS),
+        (EX.transactions_exploration, EX.TRANSACTION_REPORTS + EX.PRICE_REPORTS),
         (EX.customers_exploration, EX.CUSTOMER_REPORTS)]
 
 

@@ -5,6 +5,9 @@ Percentiles are exact with linear interpolation between the sorted non-null valu
 position q * (n - 1), which is Spark's ``percentile``; its buffer keeps one entry per
 distinct value, which suits prices and ages. Statistics that a second pass needs (fences,
 bin edges) enter that pass as a scalar subquery computed once, not through a join.
+
+Functions that take ``times`` also work on a table of distinct values, where it names the
+column that holds how often each value occurs.
 """
 
 from __future__ import annotations
@@ -21,6 +24,14 @@ IQR_FACTOR = 1.5     # fences and whiskers lie 1.5 interquartile ranges beyond t
 NOTCH_FACTOR = 1.57  # notch half-width is 1.57 * iqr / sqrt(n)
 
 
+def _times(times: str | None) -> Column:
+    return F.col(times) if times else F.lit(1)
+
+
+def _count(condition: Column, times: str | None) -> Column:
+    return F.coalesce(F.sum(F.when(condition, _times(times))), F.lit(0)).cast("long")
+
+
 def pct_name(q: float) -> str:
     return f"p{round(q * 100):d}"
 
@@ -52,13 +63,15 @@ def numeric_summary(df: DataFrame, columns: Sequence[str],
 
 
 def fences(df: DataFrame, column: str,
-           settings: Sequence[tuple[float, float]] = ((0.25, 0.75),)) -> DataFrame:
+           settings: Sequence[tuple[float, float]] = ((0.25, 0.75),),
+           times: str | None = None) -> DataFrame:
     """(q1, q3, quantile_low, quantile_high, iqr, low_limit, up_limit) per setting.
 
     All percentiles come from one aggregation pass.
     """
     qs = sorted({q for pair in settings for q in pair})
-    pcts = df.agg(F.percentile(F.col(column), F.array(*[F.lit(q) for q in qs])).alias("p"))
+    pcts = df.agg(F.percentile(F.col(column), F.array(*[F.lit(q) for q in qs]),
+                               _times(times)).alias("p"))
     entries = []
     for q1, q3 in settings:
         lo = F.col("p")[qs.index(q1)]
@@ -72,17 +85,18 @@ def fences(df: DataFrame, column: str,
     return pcts.select(F.inline(F.array(*entries)))
 
 
-def _limits(df: DataFrame, column: str, q1: float, q3: float) -> Column:
-    return fences(df, column, [(q1, q3)]).select(
+def _limits(df: DataFrame, column: str, q1: float, q3: float, times: str | None) -> Column:
+    return fences(df, column, [(q1, q3)], times).select(
         F.struct("low_limit", "up_limit")).scalar()
 
 
-def outside(df: DataFrame, column: str, q1: float = 0.25, q3: float = 0.75) -> Column:
+def outside(df: DataFrame, column: str, q1: float = 0.25, q3: float = 0.75,
+            times: str | None = None) -> Column:
     """True where ``column`` lies strictly outside the (q1, q3) fences of ``df``.
 
     A value on a fence, or null, is not an outlier.
     """
-    lim = _limits(df, column, q1, q3)
+    lim = _limits(df, column, q1, q3, times)
     x = F.col(column)
     return F.coalesce((x < lim["low_limit"]) | (x > lim["up_limit"]), F.lit(False))
 
@@ -93,10 +107,10 @@ def outlier_rows(df: DataFrame, column: str, q1: float = 0.25, q3: float = 0.75)
 
 
 def outlier_counts(df: DataFrame, column: str,
-                   settings: Sequence[tuple[float, float]] = ((0.25, 0.75), (0.01, 0.99))
-                   ) -> DataFrame:
+                   settings: Sequence[tuple[float, float]] = ((0.25, 0.75), (0.01, 0.99)),
+                   times: str | None = None) -> DataFrame:
     """(q1, q3, has_outliers, n_outliers) per setting, counted in one pass."""
-    counts = df.agg(*[F.count_if(outside(df, column, q1, q3)).alias(f"n{i}")
+    counts = df.agg(*[_count(outside(df, column, q1, q3, times), times).alias(f"n{i}")
                       for i, (q1, q3) in enumerate(settings)])
     entries = [F.struct(F.lit(q1).alias("q1"), F.lit(q3).alias("q3"),
                         (F.col(f"n{i}") > 0).alias("has_outliers"),
@@ -105,7 +119,8 @@ def outlier_counts(df: DataFrame, column: str,
     return counts.select(F.inline(F.array(*entries)))
 
 
-def box_stats(df: DataFrame, column: str, box: tuple[float, float] | None = None) -> DataFrame:
+def box_stats(df: DataFrame, column: str, box: tuple[float, float] | None = None,
+              times: str | None = None) -> DataFrame:
     """Box-plot statistics: n, mean, med, q1, q3, iqr, whiskers, notch and n_fliers.
 
     Whiskers reach the most extreme values within 1.5 iqr of the quartiles but never
@@ -114,8 +129,9 @@ def box_stats(df: DataFrame, column: str, box: tuple[float, float] | None = None
     """
     x = F.col(column)
     ps = [0.25, 0.5, 0.75] + (list(box) if box else [])
-    first = df.agg(F.count(x).alias("n"), F.avg(x).alias("mean"),
-                   F.percentile(x, F.array(*[F.lit(q) for q in ps])).alias("p"))
+    n = _count(x.isNotNull(), times)
+    first = df.agg(n.alias("n"), (F.sum(x * _times(times)) / F.nullif(n, F.lit(0))).alias("mean"),
+                   F.percentile(x, F.array(*[F.lit(q) for q in ps]), _times(times)).alias("p"))
     first = first.select("n", "mean", F.col("p")[1].alias("med"), F.col("p")[0].alias("q1"),
                          F.col("p")[2].alias("q3"),
                          (F.col("p")[2] - F.col("p")[0]).alias("iqr"),
@@ -132,7 +148,7 @@ def box_stats(df: DataFrame, column: str, box: tuple[float, float] | None = None
         F.when(F.col("lo_val").isNull() | (F.col("lo_val") > s["q1"]), s["q1"])
          .otherwise(F.col("lo_val")).alias("whislo"))
     w = whis.select(F.struct("whislo", "whishi")).scalar()
-    fliers = df.agg(F.count_if((x < w["whislo"]) | (x > w["whishi"])).alias("n_fliers"))
+    fliers = df.agg(_count((x < w["whislo"]) | (x > w["whishi"]), times).alias("n_fliers"))
     half = NOTCH_FACTOR * s["iqr"] / F.sqrt(s["n"])
     return fliers.select(
         s["n"].alias("n"), s["mean"].alias("mean"), s["med"].alias("med"),
@@ -156,14 +172,14 @@ def sample_skewness(x: Column) -> tuple[Column, Column]:
     return n, skew
 
 
-def _binned(df: DataFrame, column: str, edges: DataFrame) -> DataFrame:
+def _binned(df: DataFrame, column: str, edges: DataFrame, times: str | None = None) -> DataFrame:
     """Counts per equal-width bin; ``edges`` is a one-row frame with lo, r (the range)
     and bins. Empty bins are listed with count 0."""
     e = edges.select(F.struct("lo", "r", "bins")).scalar()
     x = F.col(column)
     idx = F.least(F.floor((x - e["lo"]) / e["r"] * e["bins"]), e["bins"] - 1).cast("int")
     counts = df.where(x.isNotNull()).groupBy(idx.alias("bin")).agg(
-        F.count(F.lit(1)).alias("count"))
+        F.sum(_times(times)).alias("count"))
     all_bins = edges.select(F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin"),
                             "lo", "r", "bins")
     return (all_bins.join(counts, "bin", "left")
@@ -189,12 +205,12 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     return _binned(df, column, edges)
 
 
-def histogram_auto(df: DataFrame, column: str) -> DataFrame:
+def histogram_auto(df: DataFrame, column: str, times: str | None = None) -> DataFrame:
     """Histogram whose bin count follows from the data (Freedman-Diaconis width, bounded
     below by range / (2 sqrt n) and above by the Sturges width)."""
     x = F.col(column).cast("double")
-    st = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
-                F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("q")
+    st = df.agg(_count(x.isNotNull(), times).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
+                F.percentile(x, F.array(F.lit(0.25), F.lit(0.75)), _times(times)).alias("q")
                 ).where(F.col("n") > 0)
     n = F.col("n").cast("double")
     rng = F.col("hi") - F.col("lo")
@@ -203,7 +219,7 @@ def histogram_auto(df: DataFrame, column: str) -> DataFrame:
     bins = F.when(rng == 0, F.lit(1)).otherwise(F.ceil(rng / width).cast("int"))
     lo, r = _range(F.col("lo"), F.col("hi"))
     edges = st.select(lo.alias("lo"), r.alias("r"), bins.alias("bins"))
-    return _binned(df, column, edges)
+    return _binned(df, column, edges, times)
 
 
 def head_tail(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:

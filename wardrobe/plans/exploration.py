@@ -9,7 +9,7 @@ shapes share one schema.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,7 @@ ARTICLE_REPORTS = [
      ["garment_group_name", "index_group_name"]),
     ("index_name_by_index_group", CA.index_name_by_index_group,
      ["index_group_name", "index_name"]),
+    ("product_type_shares", CA.product_type_shares, ["product_type_name"]),
     ("top_product_types", CA.top_product_types, ["rank"]),
 ]
 
@@ -55,13 +56,16 @@ TRANSACTION_REPORTS = [
     ("head_tail", PU.transactions_head_tail, ["side", "pos"]),
     ("counts_per_customer", PU.counts_per_customer, ["customer_id"]),
     ("date_coverage", PU.date_coverage, []),
+    ("price_skewness", PU.price_skewness, []),
+    ("sales_channel_shares", PU.sales_channel_shares, ["sales_channel_id"]),
+]
+
+PRICE_REPORTS = [
     ("price_outlier_fences", PU.price_outlier_fences, ["q1", "q3"]),
     ("price_has_outliers", PU.price_has_outliers, ["q1", "q3"]),
     ("price_box_stats", PU.price_box_stats, []),
     ("price_custom_box_stats", PU.price_custom_box_stats, []),
-    ("price_skewness", PU.price_skewness, []),
     ("price_histogram", PU.price_histogram, ["bin"]),
-    ("sales_channel_shares", PU.sales_channel_shares, ["sales_channel_id"]),
 ]
 
 CUSTOMER_REPORTS = [
@@ -84,8 +88,10 @@ def articles_exploration(spark: SparkSession, path: str) -> DataFrame:
 
 def transactions_exploration(spark: SparkSession, path: str) -> DataFrame:
     """Purchase-log profile, counts per customer, dates, price outliers, box statistics,
-    skewness, histogram and channel shares."""
-    return _gather(spark, path, TRANSACTION_REPORTS)
+    skewness, histogram and channel shares. The price reports share one table of counts."""
+    prices = PU.price_counts(spark, path)
+    shared = [(name, partial(build, prices=prices), keys) for name, build, keys in PRICE_REPORTS]
+    return _gather(spark, path, TRANSACTION_REPORTS + shared)
 
 
 def customers_exploration(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardrobe.operators import profile as PR
 from wardrobe.operators import stats as ST
 from wardrobe.plans import sql_text
+from wardrobe.session import materialize
 from wardrobe.sources import tables
 from wardrobe.sources.schemas import TRANSACTIONS
 
@@ -47,6 +48,13 @@ def sales_channel_shares(spark: SparkSession, path: str) -> DataFrame:
     return PR.category_shares(tables.transactions(spark, path), "sales_channel_id")
 
 
+def price_counts(spark: SparkSession, path: str) -> DataFrame:
+    """(price, n): how often each price was paid. Stored, so that statistics which need
+    several passes read the purchase log once."""
+    return materialize(tables.transactions(spark, path).groupBy("price")
+                       .agg(F.count(F.lit(1)).alias("n")), "price_counts")
+
+
 def price_skewness(spark: SparkSession, path: str) -> DataFrame:
     """Sample skewness of price, and of log price over the prices above 0."""
     tx = tables.transactions(spark, path)
@@ -56,19 +64,20 @@ def price_skewness(spark: SparkSession, path: str) -> DataFrame:
                   n_log.alias("n_log"), skew_log.alias("skew_log"))
 
 
-def price_histogram(spark: SparkSession, path: str) -> DataFrame:
-    """Price histogram with a data-driven number of bins."""
-    return ST.histogram_auto(tables.transactions(spark, path), "price")
+def price_histogram(spark: SparkSession, path: str, prices: DataFrame | None = None) -> DataFrame:
+    """Price histogram with a data-driven number of bins. This and the next reports can
+    share one table of ``price_counts``."""
+    return ST.histogram_auto(prices or price_counts(spark, path), "price", times="n")
 
 
-def price_outlier_fences(spark: SparkSession, path: str) -> DataFrame:
+def price_outlier_fences(spark: SparkSession, path: str, prices: DataFrame | None = None) -> DataFrame:
     """Interquartile fences for price at the 25/75 and 1/99 settings."""
-    return ST.fences(tables.transactions(spark, path), "price", FENCE_SETTINGS)
+    return ST.fences(prices or price_counts(spark, path), "price", FENCE_SETTINGS, times="n")
 
 
-def price_has_outliers(spark: SparkSession, path: str) -> DataFrame:
+def price_has_outliers(spark: SparkSession, path: str, prices: DataFrame | None = None) -> DataFrame:
     """Whether, and how many, prices lie outside the fences at each setting."""
-    return ST.outlier_counts(tables.transactions(spark, path), "price", FENCE_SETTINGS)
+    return ST.outlier_counts(prices or price_counts(spark, path), "price", FENCE_SETTINGS, times="n")
 
 
 def price_outliers_iqr(spark: SparkSession, path: str) -> DataFrame:
@@ -81,14 +90,14 @@ def price_outliers_1_99(spark: SparkSession, path: str) -> DataFrame:
     return ST.outlier_rows(tables.transactions(spark, path), "price", 0.01, 0.99)
 
 
-def price_box_stats(spark: SparkSession, path: str) -> DataFrame:
+def price_box_stats(spark: SparkSession, path: str, prices: DataFrame | None = None) -> DataFrame:
     """Box-plot statistics of price."""
-    return ST.box_stats(tables.transactions(spark, path), "price")
+    return ST.box_stats(prices or price_counts(spark, path), "price", times="n")
 
 
-def price_custom_box_stats(spark: SparkSession, path: str) -> DataFrame:
+def price_custom_box_stats(spark: SparkSession, path: str, prices: DataFrame | None = None) -> DataFrame:
     """Price box statistics with the box edges at the 1st and 99th percentiles."""
-    return ST.box_stats(tables.transactions(spark, path), "price", box=(0.01, 0.99))
+    return ST.box_stats(prices or price_counts(spark, path), "price", box=(0.01, 0.99), times="n")
 
 
 # Reference SQL, for DuckDB with the tables registered as views under their names.
