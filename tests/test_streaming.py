@@ -3,6 +3,7 @@ so most files hold late rows; a second run after new files arrive must resume.""
 
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from tests.compare import assert_same, duckdb_result
 from tests.conftest import ODD
 from wardrobe.plans.recommendation import REPURCHASE_CANDIDATES_SQL
 from wardrobe.sources import tables
-from wardrobe.streaming import daily_sales, repurchase, rolling_best_sellers
+from wardrobe.streaming import daily_sales, io, repurchase, rolling_best_sellers
 
 N_FILES = 4
 
@@ -56,3 +57,36 @@ def test_rerun_without_new_files_changes_nothing(spark, scratch):
     again = daily_sales.run_daily_channel_sales(spark, src, out, ck, files_per_batch=2)
     assert first.exceptAll(again).count() == 0
     assert again.agg(F.sum("units")).collect()[0][0] == tables.transactions(spark, ODD).count()
+
+
+def test_compacted_log_gives_the_same_result(spark, scratch):
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    write_chunks(spark, src, 0, 2)
+    repurchase.run_repurchase_candidates(spark, src, out, ck, files_per_batch=1)
+    io.compact(spark, out, ["customer_id"], f"{scratch}/first")
+    write_chunks(spark, src, 2, N_FILES)
+    whole = repurchase.run_repurchase_candidates(spark, src, out, ck, files_per_batch=1)
+    io.compact(spark, out, ["customer_id"], f"{scratch}/second", compacted=f"{scratch}/first")
+    for compacted in ("first", "second"):
+        short = repurchase.current_repurchase_candidates(spark, out, f"{scratch}/{compacted}")
+        assert sorted(short.collect()) == sorted(whole.collect())
+
+
+def test_chunks_of_a_buyer_are_folded_in_any_order():
+    state = _State()
+    first, later = pd.Timestamp("2024-05-01").date(), pd.Timestamp("2024-05-09").date()
+    chunks = [pd.DataFrame({"article_id": [1, 2], "t_dat": [first, later]}),
+              pd.DataFrame({"article_id": [2, 1, 3], "t_dat": [later, first, later]})]
+    (found,) = repurchase._advance(("a",), iter(chunks), state)
+    assert found[["article_id", "product_count", "rank"]].values.tolist() == [[2, 2, 1], [3, 1, 2]]
+    (found,) = repurchase._advance(("a",), iter(chunks[:1]), state)
+    assert found[["article_id", "product_count", "rank"]].values.tolist() == [[2, 3, 1], [3, 1, 2]]
+
+
+class _State:
+    """Holds one buyer's state as Spark does between batches."""
+
+    exists = False
+
+    def update(self, value):
+        self.get, self.exists = value, True

@@ -35,8 +35,9 @@ def run_daily_channel_sales(spark: SparkSession, path: str, out: str, checkpoint
     return current_daily_channel_sales(spark, out)
 
 
-def current_daily_channel_sales(spark: SparkSession, out: str) -> DataFrame:
-    return io.latest(spark, out, KEYS).select("t_dat", "sales_channel_id", "units", "revenue")
+def current_daily_channel_sales(spark: SparkSession, out: str, compacted: str | None = None
+                                ) -> DataFrame:
+    return io.latest(spark, out, KEYS, compacted).select("t_dat", "sales_channel_id", "units", "revenue")
 
 
 def streaming_daily_channel_sales(spark: SparkSession, path: str) -> DataFrame:

@@ -45,16 +45,34 @@ def append_batch(df: DataFrame, out: str, batch_id: int) -> None:
        .partitionBy(BATCH).parquet(out))
 
 
-def latest(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
-    """The current result: for each key, the rows of the latest batch that wrote it."""
-    return latest_rows(spark.read.parquet(out), keys)
+def latest(spark: SparkSession, out: str, keys: Sequence[str], compacted: str | None = None
+           ) -> DataFrame:
+    """The current result: for each key, the rows of the latest batch that wrote it. With a
+    table that ``compact`` wrote, only batches after it are read from the log."""
+    return latest_rows(_log(spark, out, compacted), keys).drop(BATCH)
 
 
 def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key of a result-log frame (possibly filtered), its latest batch's rows."""
     newest = F.max(BATCH).over(Window.partitionBy(*keys))
-    return log.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")) \
-              .drop("_newest", BATCH)
+    return log.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")).drop("_newest")
+
+
+def compact(spark: SparkSession, out: str, keys: Sequence[str], folder: str,
+            compacted: str | None = None) -> None:
+    """Store the current rows of the log at ``out`` in the new folder ``folder``, starting from
+    an earlier ``compacted`` table if there is one. The log stays as it is; batches up to the
+    latest one stored are no longer needed."""
+    latest_rows(_log(spark, out, compacted), keys).write.parquet(folder)
+
+
+def _log(spark: SparkSession, out: str, compacted: str | None) -> DataFrame:
+    log = spark.read.parquet(out)
+    if compacted is None:
+        return log
+    held = spark.read.parquet(compacted)
+    newest = held.agg(F.max(BATCH)).first()[0]
+    return held.unionByName(log.where(F.col(BATCH) > newest))
 
 
 def run_to_end(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update",

@@ -40,28 +40,31 @@ def _day_numbers(values) -> np.ndarray:
     return np.asarray(values, dtype="datetime64[D]").astype(np.int64)
 
 
+def _fold(*parts: tuple[np.ndarray, np.ndarray, np.ndarray]
+          ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(articles, days, units) of the last ``DAYS`` days, one entry per article and day."""
+    art, day, unit = map(np.concatenate, zip(*parts))
+    start = day.max() - (DAYS - 1)
+    keep = day >= start
+    # The day is an offset 0..DAYS-1 from start.
+    cell, where = np.unique(art[keep] * DAYS + (day[keep] - start), return_inverse=True)
+    units = np.bincount(where, weights=unit[keep]).astype(np.int64)
+    return cell // DAYS, start + cell % DAYS, units
+
+
 def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
              ) -> Iterator[pd.DataFrame]:
     (customer_id,) = key
-    arts, days, units = [], [], []
-    for chunk in chunks:
-        arts.append(chunk["article_id"].to_numpy(np.int64))
-        days.append(_day_numbers(chunk["t_dat"]))
-        units.append(np.ones(len(chunk), np.int64))
+    held = []
     if state.exists:
         _, held_arts, held_days, held_units = state.get
-        arts.append(np.asarray(held_arts, np.int64))
-        days.append(_day_numbers(held_days))
-        units.append(np.asarray(held_units, np.int64))
-    art, day, unit = np.concatenate(arts), np.concatenate(days), np.concatenate(units)
-    last = day.max()
-    start = last - (DAYS - 1)
-    keep = day >= start
-    art, day, unit = art[keep], day[keep], unit[keep]
-    # Units per (article, day) of the window: the day is an offset 0..DAYS-1 from start.
-    cell, where = np.unique(art * DAYS + (day - start), return_inverse=True)
-    cell_units = np.bincount(where, weights=unit).astype(np.int64)
-    cell_art, cell_day = cell // DAYS, start + cell % DAYS
+        held = [(np.asarray(held_arts, np.int64), _day_numbers(held_days),
+                 np.asarray(held_units, np.int64))]
+    for chunk in chunks:
+        held = [_fold(*held, (chunk["article_id"].to_numpy(np.int64), _day_numbers(chunk["t_dat"]),
+                              np.ones(len(chunk), np.int64)))]
+    cell_art, cell_day, cell_units = held[0]
+    last = cell_day.max()
     as_dates = cell_day.astype("datetime64[D]").astype(object)
     state.update((np.datetime64(int(last), "D").astype(object), cell_art.tolist(),
                   list(as_dates), cell_units.tolist()))
@@ -101,8 +104,9 @@ def run_repurchase_candidates(spark: SparkSession, path: str, out: str, checkpoi
     return current_repurchase_candidates(spark, out)
 
 
-def current_repurchase_candidates(spark: SparkSession, out: str) -> DataFrame:
-    return io.latest(spark, out, ["customer_id"]).select(
+def current_repurchase_candidates(spark: SparkSession, out: str, compacted: str | None = None
+                                  ) -> DataFrame:
+    return io.latest(spark, out, ["customer_id"], compacted).select(
         "customer_id", "article_id", "product_count", "last_dat", "rank")
 
 

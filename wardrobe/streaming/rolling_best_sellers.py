@@ -45,6 +45,8 @@ def _sink(spark: SparkSession, out: str):
     def write(changed: DataFrame, batch_id: int) -> None:
         io.append_batch(changed, days_log, batch_id)
         log = spark.read.parquet(days_log)
+        # Read back, since using the stream's frame again would run its state stage again.
+        changed = log.where(F.col(io.BATCH) == batch_id)
         # Windows a changed day falls in end on it or on one of the next DAYS - 1 days;
         # only those that are purchase days are ranked.
         touched = changed.select(F.explode(F.sequence(
@@ -72,8 +74,9 @@ def run_rolling_best_sellers(spark: SparkSession, path: str, out: str, checkpoin
     return current_rolling_best_sellers(spark, out)
 
 
-def current_rolling_best_sellers(spark: SparkSession, out: str) -> DataFrame:
-    return io.latest(spark, f"{out}/rankings", ["window_end"]).select(
+def current_rolling_best_sellers(spark: SparkSession, out: str, compacted: str | None = None
+                                 ) -> DataFrame:
+    return io.latest(spark, f"{out}/rankings", ["window_end"], compacted).select(
         "window_end", "rank", "article_id", "units")
 
 
