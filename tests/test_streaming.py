@@ -59,6 +59,14 @@ def test_rerun_without_new_files_changes_nothing(spark, scratch):
     assert again.agg(F.sum("units")).collect()[0][0] == tables.transactions(spark, ODD).count()
 
 
+def test_job_resumes_from_its_progress_folder(spark, scratch):
+    for last in (2, N_FILES):
+        write_chunks(spark, f"{scratch}/src", last - 2, last)
+        result = daily_sales.streaming_daily_channel_sales(spark, f"{scratch}/src", f"{scratch}/progress")
+    assert spark.read.parquet(f"{scratch}/progress/result").select("batch_id").distinct().count() == 2
+    assert_same(result, duckdb_result(ODD, daily_sales.STREAMING_DAILY_CHANNEL_SALES_SQL))
+
+
 def test_compacted_log_gives_the_same_result(spark, scratch):
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     write_chunks(spark, src, 0, 2)

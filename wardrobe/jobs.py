@@ -72,10 +72,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="store the result here as Parquet, replacing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not storing")
     parser.add_argument("--pairs", help="score from the pairs stored here instead of mining them")
+    parser.add_argument("--progress", help="shared folder in which a streaming job keeps its "
+                                           "progress and result, to go on from there next time")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    options = {"pairs_path": args.pairs} if args.pairs else {}
+    given = {"pairs_path": args.pairs, "progress": args.progress}
+    options = {name: value for name, value in given.items() if value}
     result = JOBS[args.job](spark, args.tables, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

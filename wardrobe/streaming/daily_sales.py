@@ -40,8 +40,11 @@ def current_daily_channel_sales(spark: SparkSession, out: str, compacted: str |
     return io.latest(spark, out, KEYS, compacted).select("t_dat", "sales_channel_id", "units", "revenue")
 
 
-def streaming_daily_channel_sales(spark: SparkSession, path: str) -> DataFrame:
-    run = new_run_dir(spark, "daily_channel_sales")
+def streaming_daily_channel_sales(spark: SparkSession, path: str, progress: str | None = None
+                                  ) -> DataFrame:
+    """The result after all purchases so far. A run that names the ``progress`` folder of an
+    earlier one takes only what arrived since."""
+    run = progress or new_run_dir(spark, "daily_channel_sales")
     return run_daily_channel_sales(spark, path, f"{run}/result", f"{run}/checkpoint")
 
 

@@ -110,8 +110,11 @@ def current_repurchase_candidates(spark: SparkSession, out: str, compacted: str
         "customer_id", "article_id", "product_count", "last_dat", "rank")
 
 
-def streaming_repurchase_candidates(spark: SparkSession, path: str) -> DataFrame:
-    run = new_run_dir(spark, "repurchase_candidates")
+def streaming_repurchase_candidates(spark: SparkSession, path: str, progress: str | None = None
+                                    ) -> DataFrame:
+    """The result after all purchases so far. A run that names the ``progress`` folder of an
+    earlier one takes only what arrived since."""
+    run = progress or new_run_dir(spark, "repurchase_candidates")
     return run_repurchase_candidates(spark, path, f"{run}/result", f"{run}/checkpoint")
 
 

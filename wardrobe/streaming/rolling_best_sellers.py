@@ -80,8 +80,11 @@ def current_rolling_best_sellers(spark: SparkSession, out: str, compacted: str |
         "window_end", "rank", "article_id", "units")
 
 
-def streaming_rolling_best_sellers(spark: SparkSession, path: str) -> DataFrame:
-    run = new_run_dir(spark, "rolling_best_sellers")
+def streaming_rolling_best_sellers(spark: SparkSession, path: str, progress: str | None = None
+                                   ) -> DataFrame:
+    """The result after all purchases so far. A run that names the ``progress`` folder of an
+    earlier one takes only what arrived since."""
+    run = progress or new_run_dir(spark, "rolling_best_sellers")
     return run_rolling_best_sellers(spark, path, f"{run}/result", f"{run}/checkpoint")
 
 
