@@ -164,6 +164,16 @@ def test_repeated_paragraphs(spark):
     assert paragraphs.drop_repeated_paragraphs(docs.limit(0)).count() == 0
 
 
+def test_passage_inside_longer_lines_is_cut_whole(spark):
+    passage = " ".join(f"p{i}" for i in range(55))
+    own = [" ".join(f"{c}{i}" for i in range(90)) for c in "abcdef"]
+    rows = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]}  {passage.upper()} {own[3]}\nend"),
+            (3, f"{own[4]} " + passage.replace("p20 ", "p20\n") + f"\n{own[5]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in paragraphs.drop_repeated_paragraphs(docs).collect()}
+    assert texts == {1: rows[0][1], 2: f"{own[2]}  {own[3]}\nend", 3: f"{own[4]}\n{own[5]}"}
+
+
 def test_blocks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(paragraphs, "BLOCK", 4)
     base = PROSE.split()

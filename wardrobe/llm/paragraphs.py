@@ -1,4 +1,5 @@
-"""Removal of passages that repeat across documents, by paragraph MinHash banding.
+"""Removal of passages that repeat across documents: alike paragraphs by MinHash banding, and
+equal runs of words wherever they begin and end (see ``runs``).
 
 A paragraph is a line of at least ``MIN_WORDS`` words. Two paragraphs are alike when the sets
 of their five-word shingles have a Jaccard similarity of 0.8 or more; groups are what is
@@ -13,11 +14,12 @@ are compared in a task of their own, so a bucket of any size needs little memory
 and only links that join something new leave it.
 
 Null and empty texts have no paragraphs. Repeated rows are copies of each other only if
-their ids differ. Lines shorter than ``MIN_WORDS`` are never removed.
+their ids differ. Lines shorter than ``MIN_WORDS`` are only removed within a longer equal run.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardrobe.llm.components import connected_components
+from wardrobe.llm.runs import repeated_runs
 from wardrobe.llm.text import lower_words, word_count
 from wardrobe.session import materialize
 
@@ -38,6 +41,7 @@ SIMILARITY = 0.8
 MIN_WORDS = 20
 BANDS, ROWS_PER_BAND = 12, 4
 BLOCK = 256
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS_PER_BAND, np.uint64) | np.uint64(1)
 _MIX = _random.integers(1, 1 << 63, ROWS_PER_BAND, np.uint64) | np.uint64(1)
@@ -149,16 +153,53 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
         (F.struct("doc_id", "line") != F.col("first")).alias("removed"))
 
 
+@F.arrow_udf(T.StringType())
+def _without(texts: pa.Array, lines: pa.Array, runs: pa.Array) -> pa.Array:
+    return pa.array([t.as_py() if cut.as_py() is None and run.as_py() is None else
+                     cut_text(t.as_py(), set(cut.as_py() or ()), [(r["first_word"], r["n_words"]) for r in run.as_py() or ()])
+                     for t, cut, run in zip(texts, lines, runs)], pa.string())
+
+
+def cut_text(text: str | None, lines: set[int], runs: list[tuple[int, int]]) -> str | None:
+    """``text`` without some lines and without runs (first word, number of words); a line that
+    loses all its words goes too."""
+    if text is None:
+        return None
+    gone = {w for first, n in runs for w in range(first, first + n)}
+    kept, at = [], 0
+    for i, line in enumerate(text.split("\n")):
+        words = list(WORD.finditer(line))
+        stay = [w for n, w in enumerate(words, at) if n not in gone]
+        at += len(words)
+        if i in lines or (words and not stay):
+            continue
+        if len(stay) < len(words):
+            ends = {w.start(): after.start() for w, after in zip(words, words[1:])}
+            line = "".join(line[w.start():ends.get(w.start(), len(line))] for w in stay).rstrip(" ")
+        kept.append(line)
+    return "\n".join(kept)
+
+
 def drop_repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """``docs`` with all but the first paragraph of each group cut out of ``text``."""
-    cuts = (repeated_paragraphs(docs.select("doc_id", "text")).where("removed")
-            .groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set("line").alias("cuts")))
+    """``docs`` with all but the first paragraph of each group, and all but the first of equal
+    runs of words, cut out of ``text``."""
+    found = repeated_passages_of(docs.select("doc_id", "text")).where("removed")
+    run = F.when(F.col("first_word").isNotNull(), F.struct("first_word", "n_words"))
+    cuts = found.groupBy(F.col("doc_id").alias("cut_id")).agg(
+        F.collect_set(F.when(F.col("first_word").isNull(), F.col("line"))).alias("cuts"),
+        F.collect_set(run).alias("runs"))
     rows = docs.select(F.struct("*").alias("row")).join(cuts, F.col("row.doc_id") == F.col("cut_id"), "left")
-    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("cuts", i)), "\n")
-    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(kept)
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return rows.select(F.col("row").withField("text", _without("row.text", "cuts", "runs")).alias("row")).select("row.*")
+
+
+def repeated_passages_of(docs: DataFrame) -> DataFrame:
+    """The repeated paragraphs of ``docs`` and, with ``first_word`` and ``n_words``, its repeated
+    runs. ``line`` is where a run begins."""
+    whole = repeated_paragraphs(docs).withColumns({"first_word": F.lit(None).cast("int"),
+                                                   "n_words": F.lit(None).cast("int")})
+    return whole.unionByName(repeated_runs(docs))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every paragraph of the documents table that repeats across documents."""
-    return repeated_paragraphs(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    """Every passage of the documents table that repeats across documents."""
+    return repeated_passages_of(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
