@@ -174,6 +174,12 @@ def test_passage_inside_longer_lines_is_cut_whole(spark):
     assert texts == {1: rows[0][1], 2: f"{own[2]}  {own[3]}\nend", 3: f"{own[4]}\n{own[5]}"}
 
 
+def test_row_without_id_hides_no_repeated_paragraph(spark):
+    docs = spark.createDataFrame([(None, PROSE), (1, PROSE), (2, PROSE)], "doc_id long, text string")
+    found = {(r.doc_id, r.removed) for r in paragraphs.repeated_paragraphs(docs).collect()}
+    assert found == {(1, False), (2, True)}
+
+
 def test_blocks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(paragraphs, "BLOCK", 4)
     base = PROSE.split()

@@ -13,8 +13,9 @@ same members are joined once. Members of a bucket are dealt into blocks, and eve
 are compared in a task of their own, so a bucket of any size needs little memory per task,
 and only links that join something new leave it.
 
-Null and empty texts have no paragraphs. Repeated rows are copies of each other only if
-their ids differ. Lines shorter than ``MIN_WORDS`` are only removed within a longer equal run.
+Null and empty texts have no paragraphs. Rows without an id keep their text and are in no
+group. Repeated rows are copies of each other only if their ids differ. Lines shorter than
+``MIN_WORDS`` are only removed within a longer equal run.
 """
 
 from __future__ import annotations
@@ -133,7 +134,7 @@ def similar_links(paragraphs: DataFrame) -> DataFrame:
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """(doc_id, line, group_id, first_doc_id, removed) for every paragraph of ``docs``
     (doc_id, text) that is alike in at least two documents. ``line`` counts from 0."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")) \
+    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")) \
                 .where(word_count(F.col("text")) >= MIN_WORDS)
     table = materialize(lines.select(
         F.monotonically_increasing_id().alias("pid"), "doc_id", "line", "text",
