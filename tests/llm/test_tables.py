@@ -74,3 +74,10 @@ def test_vector_search_equals_brute_force(spark):
     assert vectors.top_matches(table.limit(0), F.col("vec_id") == 0).count() == 0
     few = vectors.top_matches(table.where("vec_id < 3"), F.col("vec_id") == 0)
     assert few.count() == 2
+
+
+def test_repeated_rows_push_out_no_neighbour(spark):
+    rows = [(0, [1.0, 0.0])] * 2 + [(1, [1.0, 0.0])] * 7 + [(i, [1.0, 0.0]) for i in range(2, 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = vectors.top_matches(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]

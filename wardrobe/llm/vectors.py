@@ -12,7 +12,8 @@ to its parent proves, by the triangle inequality, that it cannot be closer.
 
 Vectors that are null or hold a null, NaN or infinite component take no part. Shorter vectors
 are padded with zeros. Of equal vectors only the k + 1 smallest ids can ever be returned, so
-one very common vector costs no more than that. Equal scores go to the smaller id.
+one very common vector costs no more than that. Equal scores go to the smaller id. Repeated
+rows of an id with the same vector count once; different vectors of one id are ranked each.
 """
 
 from __future__ import annotations
@@ -109,7 +110,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame
     """(query_id, rank, vec_id, score): the ``k`` highest scores of each row (vec_id,
     embedding) that ``is_query`` selects, against every row but those of its own id."""
     rows = materialize(vectors.select("vec_id", is_query.alias("query"), scaled(F.col("embedding")).alias("vec"))
-                       .where("vec is not null and vec_id is not null"), "vectors")
+                       .where("vec is not null and vec_id is not null")
+                       .groupBy("vec_id", "vec").agg(F.max("query").alias("query")), "vectors")
     queries = rows.where("query").select("vec_id", "vec")
     copy = F.row_number().over(Window.partitionBy("vec").orderBy("vec_id"))
     stored = rows.select("vec_id", "vec", copy.alias("copy")).where(F.col("copy") <= k + 1).drop("copy")
