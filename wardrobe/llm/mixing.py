@@ -1,11 +1,12 @@
-"""Mixing document sources to target word counts by Pareto order sampling.
+"""Mixing document sources to target word counts by random samples within size classes.
 
 Every source gets a share of all words by its weight, at most ``MAX_COPIES`` times its own
 size; what is above that is shared again by weight. A source that is to give more words than
 it has contributes whole copies of every document first. The rest is a sample of fixed size:
 documents are ranked by their random odds divided by the odds of their inclusion
-probability, and the first ones are taken. The random number is a hash of the document id,
-so reruns agree.
+probability, and the first ones are taken. All documents of a size class have the same
+probability, so this is a simple random sample of each class. The random number is a hash of
+the document id, so reruns agree.
 
 Document sizes vary by orders of magnitude, so the sample is drawn within narrow size
 classes of each source, and the words that rounding leaves over in a class of large
