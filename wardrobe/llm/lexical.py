@@ -103,12 +103,11 @@ class ItemBlock:
 def document_classes(docs: DataFrame, vocabulary: DataFrame, k: int = K) -> tuple[DataFrame, DataFrame]:
     """(classes, weights): the classes (class, m, counts, first_id, ids) of ``docs`` over the
     words of ``vocabulary`` (word, text), and the weight of each of these words."""
-    bags = materialize(docs.select("doc_id", counted_words(F.col("text")).alias("words"),
-                                   F.monotonically_increasing_id().alias("row")), "bags")
     length = F.aggregate("words", F.lit(0).cast("long"), lambda n, w: n + w["tf"])
-    sized = bags.select("row", length.alias("n")).where("n > 0")
-    total = sized.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("n"), F.lit(0)).alias("l")).first()
-    held = (bags.select("row", "doc_id", length.alias("n"), F.inline("words"))
+    bags = materialize(docs.select("doc_id", counted_words(F.col("text")).alias("words")).select(
+        F.monotonically_increasing_id().alias("row"), "*", length.alias("n")), "bags")
+    total = bags.where("n > 0").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("n"), F.lit(0)).alias("l")).first()
+    held = (bags.select("row", "doc_id", "n", F.inline("words"))
                 .join(vocabulary.withColumnRenamed("word", "number"), F.col("word") == F.col("text")))
     m = F.expr(f"25 + (75 * n * {total.n}L) div {max(total.l, 1)}L")
     vectors = materialize(held.groupBy("row", "doc_id", m.alias("m")).agg(
