@@ -8,7 +8,7 @@ from tests.conftest import ODD
 from wardrobe.plans.delivery import load_delivery
 from wardrobe.plans.recommendation import popular_articles
 from wardrobe.sources import tables
-from wardrobe.sources.files import write_csv
+from wardrobe.sources.files import read_stored, write_csv
 from wardrobe.sources.schemas import SCHEMAS
 
 
@@ -24,6 +24,6 @@ def test_tables_survive_and_bad_lines_are_reported(spark, scratch):
     for name in SCHEMAS:
         old, new = (tables.read_table(spark, path, name) for path in (ODD, f"{scratch}/tables"))
         assert old.exceptAll(new).count() == new.exceptAll(old).count() == 0
-    lines = spark.read.parquet(f"{scratch}/tables/rejected/transactions.parquet")
+    lines = read_stored(spark, f"{scratch}/tables/rejected/transactions.parquet")
     assert lines.where(F.col("rejected_line").contains("shirt")).count() == 1
     assert popular_articles(spark, f"{scratch}/tables").collect() == popular_articles(spark, ODD).collect()

@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import SMALL
@@ -9,6 +10,7 @@ from wardrobe.operators import candidates as C
 from wardrobe.operators import pairs as P
 from wardrobe.plans import cleaning, customers, recommendation
 from wardrobe.plans.evaluation import average_precision
+from wardrobe.sources import files
 from wardrobe.sources.schemas import CUSTOMERS, TRANSACTIONS
 from wardrobe.streaming.daily_sales import current_daily_channel_sales, run_daily_channel_sales
 
@@ -49,10 +51,21 @@ def test_scoring_from_stored_pairs(spark, scratch):
     recommendation.mine_pairs(spark, SMALL, f"{scratch}/pairs")
     stored = recommendation.recommend_top12(spark, SMALL, pairs_path=f"{scratch}/pairs")
     assert sorted(stored.collect()) == sorted(recommendation.recommend_top12(spark, SMALL).collect())
-    before = spark.read.parquet(f"{scratch}/pairs").count()
+    before = files.read_stored(spark, f"{scratch}/pairs").count()
     assert recommendation.mine_pairs(spark, SMALL, f"{scratch}/pairs").count() == before
 
 
+def test_a_failed_rerun_leaves_the_stored_table(spark, scratch):
+    path = f"{scratch}/table"
+    files.write_table(spark.range(3), path)
+    with pytest.raises(Exception, match="made up"):
+        files.write_table(spark.range(9).where(F.when(F.col("id") < 8, True).otherwise(
+            F.raise_error(F.lit("made up failure")).cast("boolean"))), path)
+    assert files.read_stored(spark, path).count() == 3
+    files.write_table(spark.range(5), path)
+    assert files.read_stored(spark, path).count() == 5
+
+
 def test_average_precision_by_hand(spark):
     # Hits at places 1 and 3, a repeat at 4 that does not count: (1/1 + 2/3) / 3 bought.
     lists = spark.createDataFrame([([5, 9, 7, 5], [5, 7, 8])], "p array<int>, a array<int>")

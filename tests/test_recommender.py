@@ -152,3 +152,10 @@ def test_recency_segments_cover_all_buyers(spark):
     segs = sales.customer_recency_segments(spark, ODD).collect()
     buyers = C.buyer_rows(tables.transactions(spark, ODD)).select("customer_id").distinct().count()
     assert sum(r.buyers for r in segs) == buyers
+
+
+@pytest.mark.parametrize("n_leaders", [0, 1, 3, 50])
+def test_upper_bounds_do_not_change_pairs(spark, n_leaders):
+    units = P.buyer_article_units(tables.transactions(spark, ODD))
+    every = P.best_partner(P.co_purchase_scores(units))
+    assert sorted(P.best_partners(units, n_leaders=n_leaders).collect()) == sorted(every.collect())

@@ -14,8 +14,8 @@ from __future__ import annotations
 import argparse
 
 from wardrobe.plans import (age_model, approximate, baskets, catalogue, cleaning,
-                            customers, evaluation, exploration, purchases, recommendation,
-                            retention, sales)
+                            customers, evaluation, exploration, learned, purchases,
+                            recommendation, retention, sales)
 from wardrobe.session import build_session
 from wardrobe.streaming import daily_sales, repurchase, rolling_best_sellers
 
@@ -24,6 +24,7 @@ _MODULES = {
                      "paired_candidates", "personal_candidates", "popular_articles",
                      "recommend_top12", "recommend_deduped", "recommendation_submission",
                      "recommendation_mix"],
+    learned: ["learned_recommendations"],
     sales: ["article_unit_counts", "distinct_buyers_per_article", "also_bought_ranking",
             "best_sellers_per_week", "sales_by_product_group", "customer_activity_summary",
             "customer_recency_segments", "last_purchase_date", "purchase_counts"],

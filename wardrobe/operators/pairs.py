@@ -10,7 +10,15 @@ The plan aggregates rows to one row per (buyer, article) map-side first, so the
 sees distinct articles per buyer rather than units. The join emits, for each buyer, one
 row per (seed article, other article); those rows feed a partial aggregation by pair in
 the same task, so only combined pair scores are shuffled; the pair is packed into one
-long key, which keeps the shuffled rows narrow. Baskets are dealt into slices of about
+long key, which keeps the shuffled rows narrow.
+
+**Most pairs are never built** when only the best partner is asked for. Popular articles are
+tried first: one pass gives every article its exact score with each of the ``LEADERS`` best
+sellers, and an upper bound for all other partners, since a buyer adds no more to any of them
+than the most units they bought of one such article. Where the best leader beats the bound it
+is the partner. Only the articles left over are joined with all other articles of their buyers.
+
+In that join baskets are dealt into slices of about
 ``slice_size`` articles: the partner side is spread over the slices by article hash and the
 seed side is copied to each slice, so no single task has to expand one huge basket. The
 counts are stored once, and the number of pairs they will make sets the join's partitions.
@@ -24,6 +32,7 @@ from pyspark.sql import functions as F
 from wardrobe.functions.keys import buyer, compact_key
 from wardrobe.session import materialize
 
+LEADERS = 16
 SLICE_SIZE = 512
 PAIRS_PER_TASK = 4_000_000
 BUYER = ["buyer", "unkeyed_id"]
@@ -51,15 +60,20 @@ def co_purchase_scores(units: DataFrame, seeds: DataFrame | None = None,
 
     ``units`` has one row per buyer and article. With ``seeds`` (a frame with an
     ``article_id`` column) only those articles are scored as the first article, which is
-    lossless for them. The counts and basket sizes are stored, so both sides of the
-    self-join read the stored table instead of the purchase log.
+    lossless for them, and only the baskets that hold one of them are read. The counts and
+    basket sizes are stored, so both sides of the self-join read the stored table instead of the
+    purchase log.
     """
+    if seeds is not None:
+        seeds = seeds.select("article_id").distinct()
+        holders = units.join(seeds, "article_id", "left_semi").select(*BUYER).distinct()
+        units = units.join(holders, BUYER, "left_semi")
     n_articles = F.count(F.lit(1)).over(Window.partitionBy(*BUYER))
     sliced = materialize(units.withColumn("n_articles", n_articles), "baskets").withColumn(
         "n_slices", F.ceil(F.col("n_articles") / slice_size).cast("int"))
     seed_side = sliced
     if seeds is not None:
-        seed_side = sliced.join(seeds.select("article_id").distinct(), "article_id", "left_semi")
+        seed_side = sliced.join(seeds, "article_id", "left_semi")
     seed_side = seed_side.select(
         *BUYER, "article_id",
         F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice"))
@@ -113,7 +127,44 @@ def best_partner(scores: DataFrame) -> DataFrame:
                           F.col("best.score").cast("long").alias("score")))
 
 
+def leader_scores(units: DataFrame, leaders: list[int]) -> DataFrame:
+    """(article_id, best, bound): each article's best partner among ``leaders`` as a struct of
+    ``score`` and ``neg_partner``, null without one, and the most that any other can score.
+
+    A buyer's units of the leaders are spread over their rows by a window, so the rows stay as
+    many as before and are summed by article at once.
+    """
+    basket = Window.partitionBy(*BUYER)
+    n = F.col("units")
+    shares = {f"u{i}": F.sum(F.when(F.col("article_id") == a, n)).over(basket) for i, a in enumerate(leaders)}
+    others = F.max(F.when(~F.col("article_id").isin(leaders), n)).over(basket)
+    summed = units.select("article_id", others.alias("rest"), *(c.alias(name) for name, c in shares.items())) \
+        .groupBy("article_id").agg(F.coalesce(F.sum("rest"), F.lit(0)).alias("bound"), *(F.sum(name).alias(name) for name in shares))
+    scored = [F.when((F.col("article_id") != a) & F.col(name).isNotNull(),
+                     F.struct(F.col(name).alias("score"), F.lit(-a).cast("long").alias("neg_partner")))
+              for name, a in zip(shares, leaders)]
+    return summed.select("article_id", F.array_max(F.array(*scored)).alias("best"), "bound")
+
+
+def best_partners(units: DataFrame, seeds: DataFrame | None = None, slice_size: int = SLICE_SIZE,
+                  n_leaders: int = LEADERS) -> DataFrame:
+    """(article_id, paired_article_id, score) from the stored counts of ``buyer_article_units``."""
+    top = units.groupBy("article_id").agg(F.sum("units").alias("n")).orderBy(F.desc("n"), "article_id").limit(n_leaders)
+    leaders = [r.article_id for r in top.collect()]
+    if not leaders:
+        return best_partner(co_purchase_scores(units, seeds, slice_size))
+    known = leader_scores(units, leaders)
+    if seeds is not None:
+        known = known.join(seeds.select("article_id").distinct(), "article_id", "left_semi")
+    known = materialize(known, "leaders")
+    # A tie goes to the smallest id, so only a leader above the bound is sure.
+    sure = F.coalesce(F.col("best.score") > F.col("bound"), F.lit(False))
+    settled = known.where(sure).select("article_id", (-F.col("best.neg_partner")).cast("int").alias("paired_article_id"),
+                                       F.col("best.score").cast("long").alias("score"))
+    return settled.unionByName(best_partner(co_purchase_scores(units, known.where(~sure), slice_size)))
+
+
 def purchased_together(tx: DataFrame, seeds: DataFrame | None = None,
                        slice_size: int = SLICE_SIZE) -> DataFrame:
     """The pairs table: one row per article whose buyers bought something else."""
-    return best_partner(co_purchase_scores(buyer_article_units(tx), seeds, slice_size))
+    return best_partners(materialize(buyer_article_units(tx), "units"), seeds, slice_size)

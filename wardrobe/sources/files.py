@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,16 +82,32 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
                       for f in schema.fields])
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The completely written versions of the table at ``path``, oldest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(folder.suffix("/version-*/_SUCCESS")) or []
+    return sorted(str(status.getPath().getParent().toString()) for status in found)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Store ``df`` as Parquet at ``path``; a rerun replaces the whole table."""
-    writer = df.write.mode("overwrite")
+    """Store ``df`` as Parquet at ``path``; a rerun replaces the whole table.
+
+    Every run writes a version of its own beside the earlier ones, and readers take the newest
+    complete one. A run that fails therefore leaves the table as it was, and jobs that are
+    reading it are not disturbed. Old versions stay until someone deletes them.
+    """
+    last = _versions(df.sparkSession, path)
+    number = int(last[-1].rsplit("/", 1)[1].split("-")[1]) + 1 if last else 1
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/version-{number:08d}-{uuid.uuid4().hex[:8]}")
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The table that ``write_table`` stored at ``path``, or a plain Parquet folder."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet((_versions(spark, path) or [path])[-1])

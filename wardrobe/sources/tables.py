@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardrobe.sources.files import read_stored
 from wardrobe.sources.schemas import SCHEMAS
 
 
@@ -13,7 +14,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     Column pruning and filters reach the Parquet scan, so callers select only what they
     use and let Catalyst narrow the read.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
+    return read_stored(spark, f"{path.rstrip('/')}/{name}.parquet", SCHEMAS[name])
 
 
 def transactions(spark: SparkSession, path: str) -> DataFrame:
