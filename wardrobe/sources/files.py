@@ -111,3 +111,17 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet((_versions(spark, path) or [path])[-1])
+
+
+def write_partition(df: DataFrame, path: str, by: str = "t_dat") -> None:
+    """Store ``df`` in the partitions of ``path`` that its ``by`` values name, replacing these
+    partitions and no others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All partitions stored at ``path``; an empty table before the first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
