@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import argparse
 
-from wardrobe.plans import (age_model, approximate, baskets, catalogue, cleaning,
-                            customers, evaluation, exploration, learned, purchases,
-                            recommendation, retention, sales)
+from wardrobe.plans import (age_model, approximate, audiences, baskets, catalogue, cleaning,
+                            customers, evaluation, exploration, journeys, learned, pair_updates,
+                            pricing, purchases, recommendation, retention, sales)
 from wardrobe.session import build_session
 from wardrobe.streaming import daily_sales, repurchase, rolling_best_sellers
 
@@ -46,7 +46,11 @@ _MODULES = {
                "customers_csv_round_trip"],
     approximate: ["approx_price_percentiles", "approx_buyers_per_article",
                   "approx_popular_articles"],
-    baskets: ["basket_rules"],
+    baskets: ["basket_rules", "frequent_article_sets"],
+    journeys: ["purchase_sequences", "category_switching", "repurchase_survival_curve"],
+    pricing: ["markdown_effect"],
+    audiences: ["audience_overlap"],
+    pair_updates: ["pairs_daily_update"],
     evaluation: ["recommendation_holdout_map12", "recommendation_holdout_by_segment",
                  "pair_score_stability"],
     retention: ["repurchase_intervals", "customer_cohort_retention"],

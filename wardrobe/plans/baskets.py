@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from wardrobe.session import materialize
 from wardrobe.sources import tables
 
 MIN_BASKETS = 10
+RARE = 100_000  # a set counts if it is in one of so many baskets
 
 
 def pair_rules(tx: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
@@ -56,3 +58,32 @@ SELECT m.a AS article_id, m.b AS paired_article_id, m.n AS n_baskets,
        m.n / p.n AS confidence, (m.n / p.n) / (q.n / (SELECT n FROM n_all)) AS lift
 FROM met m JOIN sold p ON p.a = m.a JOIN sold q ON q.a = m.b
 """
+
+
+def frequent_sets(tx: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
+    """(articles, n_baskets, lift) of every set of three or more articles found together in
+    ``min_baskets`` baskets and in one of ``RARE`` baskets at least.
+
+    Sets are grown by prefix trees, which Spark ML builds per article. Baskets lose the articles
+    that are too rare first, and those left with fewer than three take no part.
+    """
+    basket = ["customer_id", "t_dat", "sales_channel_id"]
+    items = materialize(buyer_rows(tx).select(*basket, "article_id").distinct(), "baskets")
+    n_all = items.select(*basket).distinct().count()
+    least = max(min_baskets, -(-n_all // RARE))
+    sold = items.groupBy("article_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    baskets = (items.join(sold, "article_id", "left_semi").groupBy(*basket)
+                    .agg(F.collect_list("article_id").alias("items")).where(F.size("items") > 2))
+    baskets = materialize(baskets.select("items"), "large_baskets")
+    # Half a basket less, so that rounding can't push a set that just reaches the minimum out.
+    support = (least - 0.5) / max(baskets.count(), least)
+    sets = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
+    sets = sets.where(F.size("items") > 2).select(F.array_sort("items").alias("articles"), F.col("freq").alias("n_baskets"))
+    singles = sets.select("articles", "n_baskets", F.explode("articles").alias("article_id")).join(sold, "article_id")
+    return singles.groupBy("articles", "n_baskets").agg(
+        (F.col("n_baskets") / n_all / F.product(F.col("n") / n_all)).alias("lift"))
+
+
+def frequent_article_sets(spark: SparkSession, path: str) -> DataFrame:
+    """Outfits and bundles: sets of articles that buyers put together themselves."""
+    return frequent_sets(tables.transactions(spark, path))
