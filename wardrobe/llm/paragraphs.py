@@ -13,9 +13,13 @@ same members are joined once. Members of a bucket are dealt into blocks, and eve
 are compared in a task of their own, so a bucket of any size needs little memory per task,
 and only links that join something new leave it.
 
+Runs are looked for in what the removal of paragraphs leaves. A passage therefore always stays
+somewhere: no run is cut because of a copy that goes itself with its paragraph.
+
 Null and empty texts have no paragraphs. Rows without an id keep their text and are in no
-group. Repeated rows are copies of each other only if their ids differ. Lines shorter than
-``MIN_WORDS`` are only removed within a longer equal run.
+group. Rows are told apart by a stored number: repeated rows are copies of each other, and two
+texts that share an id are two documents. Lines shorter than ``MIN_WORDS`` are only removed
+within a longer equal run. Other columns are kept, whatever their names; an empty table stays so.
 """
 
 from __future__ import annotations
@@ -34,8 +38,8 @@ from pyspark.sql import types as T
 
 from wardrobe.llm.components import connected_components
 from wardrobe.llm.runs import repeated_runs
-from wardrobe.llm.text import lower_words, word_count
-from wardrobe.session import materialize
+from wardrobe.llm.text import lower_words, numbered, word_count
+from wardrobe.session import discard, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -131,34 +135,61 @@ def similar_links(paragraphs: DataFrame) -> DataFrame:
                  .mapInPandas(_compare, "a long, b long"))
 
 
+def _lines(rows: DataFrame) -> DataFrame:
+    """(row, doc_id, line, text): the paragraphs of numbered documents; ``line`` counts from 0."""
+    return (rows.where("doc.doc_id is not null")
+                .select("row", "doc.doc_id", F.posexplode(F.split("doc.text", "\n")).alias("line", "text"))
+                .where(word_count(F.col("text")) >= MIN_WORDS))
+
+
+def _repeated_paragraphs(rows: DataFrame) -> DataFrame:
+    """``repeated_paragraphs`` of numbered documents, with their ``row``.
+
+    Texts aren't stored again: only distinct paragraphs are read for their bands, and only those
+    that share a band for the comparison.
+    """
+    table = materialize(_lines(rows).select(
+        F.monotonically_increasing_id().alias("pid"), "row", "doc_id", "line",
+        F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")), "paragraphs")
+    same = table.groupBy("h1", "h2").agg(F.min(F.struct("pid", "row", "line")).alias("one"))
+    distinct = materialize(_lines(rows).select("row", "line", "text").join(
+        same.select("one.*").hint("merge"), ["row", "line"]).select("pid", "text", bands(F.col("text")).alias("bands")), "bands")
+    roots = connected_components(similar_links(distinct)).withColumnRenamed("node", "pid")
+    grouped = same.select("h1", "h2", "one.pid").join(roots, "pid", "left").select("h1", "h2", F.coalesce("root", "pid").alias("group_id"))
+    members = table.join(grouped, ["h1", "h2"]).select("row", "doc_id", "line", "group_id")
+    place = F.struct("doc_id", "row", "line")
+    groups = members.groupBy("group_id").agg(F.min(place).alias("first"), F.min("row").alias("lo"), F.max("row").alias("hi")) \
+                    .where("lo < hi").select("group_id", "first")
+    found = materialize(members.join(groups, "group_id").select(
+        "row", "doc_id", "line", "group_id", F.col("first.doc_id").alias("first_doc_id"),
+        (place != F.col("first")).alias("removed")), "repeated")
+    discard(distinct)
+    return found
+
+
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """(doc_id, line, group_id, first_doc_id, removed) for every paragraph of ``docs``
     (doc_id, text) that is alike in at least two documents. ``line`` counts from 0."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")) \
-                .where(word_count(F.col("text")) >= MIN_WORDS)
-    table = materialize(lines.select(
-        F.monotonically_increasing_id().alias("pid"), "doc_id", "line", "text",
-        F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")), "paragraphs")
-    same = table.groupBy("h1", "h2").agg(F.min("pid").alias("pid"))
-    distinct = materialize(table.join(same.select("pid"), "pid", "left_semi")
-                           .select("pid", bands(F.col("text")).alias("bands")), "bands")
-    links = similar_links(distinct.join(table.select("pid", "text"), "pid"))
-    roots = connected_components(links).withColumnRenamed("node", "pid")
-    grouped = same.join(roots, "pid", "left").select("h1", "h2", F.coalesce("root", "pid").alias("group_id"))
-    members = table.select("doc_id", "line", "h1", "h2").join(grouped, ["h1", "h2"]).drop("h1", "h2")
-    first = F.min(F.struct("doc_id", "line")).alias("first")
-    groups = members.groupBy("group_id").agg(first, F.max("doc_id").alias("last_doc")) \
-                    .where("first.doc_id < last_doc").drop("last_doc")
-    return members.join(groups, "group_id").select(
-        "doc_id", "line", "group_id", F.col("first.doc_id").alias("first_doc_id"),
-        (F.struct("doc_id", "line") != F.col("first")).alias("removed"))
+    return _repeated_paragraphs(numbered(docs.select("doc_id", "text"))).drop("row")
 
 
 @F.arrow_udf(T.StringType())
-def _without(texts: pa.Array, lines: pa.Array, runs: pa.Array) -> pa.Array:
-    return pa.array([t.as_py() if cut.as_py() is None and run.as_py() is None else
-                     cut_text(t.as_py(), set(cut.as_py() or ()), [(r["first_word"], r["n_words"]) for r in run.as_py() or ()])
-                     for t, cut, run in zip(texts, lines, runs)], pa.string())
+def _without_lines(texts: pa.Array, lines: pa.Array) -> pa.Array:
+    return pa.array([t and cut_text(t, set(cut.as_py()), []) for t, cut in zip(texts.to_pylist(), lines)], pa.string())
+
+
+@F.arrow_udf(T.StringType())
+def _without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    return pa.array([t and cut_text(t, set(), [(r["first_word"], r["n_words"]) for r in cut.as_py()])
+                     for t, cut in zip(texts.to_pylist(), runs)], pa.string())
+
+
+def _cut(rows: DataFrame, cuts: DataFrame, without) -> DataFrame:
+    """``rows`` with the texts that have ``cuts`` (row, cuts) shortened; only these go to Python."""
+    text, none = F.col("doc.text"), F.array()
+    both = rows.join(cuts.hint("merge"), "row", "left")
+    cut = without(F.when(F.col("cuts").isNotNull(), text), F.coalesce("cuts", none.cast(both.schema["cuts"].dataType)))
+    return both.select("row", F.col("doc").withField("text", F.coalesce(cut, text)).alias("doc"))
 
 
 def cut_text(text: str | None, lines: set[int], runs: list[tuple[int, int]]) -> str | None:
@@ -181,26 +212,34 @@ def cut_text(text: str | None, lines: set[int], runs: list[tuple[int, int]]) ->
     return "\n".join(kept)
 
 
+def _passages(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(paragraphs, runs, left): the repeated paragraphs of ``docs``, the repeated runs of what is
+    left without them, and that rest as numbered documents."""
+    rows = numbered(docs)
+    whole = _repeated_paragraphs(rows)
+    lines = whole.where("removed").groupBy("row").agg(F.collect_set("line").alias("cuts"))
+    left = materialize(_cut(rows, lines, _without_lines), "left")
+    discard(rows)
+    return whole, repeated_runs(left.select("row", "doc.doc_id", "doc.text")), left
+
+
 def drop_repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """``docs`` with all but the first paragraph of each group, and all but the first of equal
     runs of words, cut out of ``text``."""
-    found = repeated_passages_of(docs.select("doc_id", "text")).where("removed")
-    run = F.when(F.col("first_word").isNotNull(), F.struct("first_word", "n_words"))
-    cuts = found.groupBy(F.col("doc_id").alias("cut_id")).agg(
-        F.collect_set(F.when(F.col("first_word").isNull(), F.col("line"))).alias("cuts"),
-        F.collect_set(run).alias("runs"))
-    rows = docs.select(F.struct("*").alias("row")).join(cuts, F.col("row.doc_id") == F.col("cut_id"), "left")
-    return rows.select(F.col("row").withField("text", _without("row.text", "cuts", "runs")).alias("row")).select("row.*")
+    _, runs, left = _passages(docs)
+    cuts = runs.where("removed").groupBy("row").agg(F.collect_set(F.struct("first_word", "n_words")).alias("cuts"))
+    return _cut(left, cuts, _without_runs).select("doc.*")
 
 
 def repeated_passages_of(docs: DataFrame) -> DataFrame:
     """The repeated paragraphs of ``docs`` and, with ``first_word`` and ``n_words``, its repeated
-    runs. ``line`` is where a run begins."""
-    whole = repeated_paragraphs(docs).withColumns({"first_word": F.lit(None).cast("int"),
-                                                   "n_words": F.lit(None).cast("int")})
-    return whole.unionByName(repeated_runs(docs))
+    runs. Lines and words of a run count in the text that is left without the removed
+    paragraphs; ``line`` is where it begins."""
+    whole, runs, _ = _passages(docs.select("doc_id", "text"))
+    none = F.lit(None).cast("int")
+    return whole.withColumns({"first_word": none, "n_words": none}).unionByName(runs).drop("row")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of the documents table that repeats across documents."""
-    return repeated_passages_of(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    return repeated_passages_of(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -8,7 +8,8 @@ in it, the one with the smallest hash. Equal stretches have equal anchors, so on
 whose anchor stands in two documents are compared, by a hash of all their words. All such
 stretches are compared, so a run is found from its first word to its last.
 
-Rows without an id or a text take no part.
+Rows without an id or a text take no part. Rows are told apart by their number, so two rows may
+share an id.
 """
 
 from __future__ import annotations
@@ -91,23 +92,24 @@ def _joined(places: pa.Array) -> pa.Array:
 
 def _in_several(rows: DataFrame) -> DataFrame:
     """The hashes of ``rows`` that stand in several documents, with the first of these."""
-    return rows.groupBy("hash").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc")) \
-               .where("first_doc_id < last_doc").drop("last_doc")
+    place = F.struct("doc_id", "row")
+    return rows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
+               .where("first < last").drop("last")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, first_word, n_words, group_id, first_doc_id, removed) for every run of
-    ``docs`` (doc_id, text) that stands in several documents. Words count from 0 in the whole
+    """(row, doc_id, line, first_word, n_words, group_id, first_doc_id, removed) for every run of
+    ``docs`` (row, doc_id, text) that stands in several rows. Words count from 0 in the whole
     text. A group is all that stands first in one document; its id is negative."""
     docs = docs.where("doc_id is not null and text is not null")
-    anchors = materialize(docs.select("doc_id", F.explode(_anchors("text")).alias("hash")), "anchors")
+    anchors = materialize(docs.select("row", "doc_id", F.explode(_anchors("text")).alias("hash")), "anchors")
     shared = anchors.join(_in_several(anchors).select("hash").hint("merge"), "hash") \
-                    .groupBy("doc_id").agg(F.collect_set("hash").alias("shared"))
-    stretches = materialize(docs.join(shared.hint("merge"), "doc_id").select(
-        "doc_id", F.inline(_candidates("text", "shared"))), "stretches")
+                    .groupBy("row").agg(F.collect_set("hash").alias("shared"))
+    stretches = materialize(docs.join(shared.hint("merge"), "row").select(
+        "row", "doc_id", F.inline(_candidates("text", "shared"))), "stretches")
     runs = stretches.join(_in_several(stretches).hint("merge"), "hash") \
-                    .groupBy("doc_id", "first_doc_id").agg(F.collect_set("place").alias("places"))
-    group = F.xxhash64("first_doc_id").bitwiseOR(F.lit(-1 << 63))
-    return runs.select("doc_id", "first_doc_id", F.inline(_joined("places"))).select(
-        "doc_id", "line", "first_word", "n_words", group.alias("group_id"), "first_doc_id",
-        (F.col("doc_id") != F.col("first_doc_id")).alias("removed"))
+                    .groupBy("row", "doc_id", "first").agg(F.collect_set("place").alias("places"))
+    group = F.xxhash64("first.doc_id").bitwiseOR(F.lit(-1 << 63))
+    return runs.select("row", "doc_id", "first", F.inline(_joined("places"))).select(
+        "row", "doc_id", "line", "first_word", "n_words", group.alias("group_id"),
+        F.col("first.doc_id").alias("first_doc_id"), (F.col("row") != F.col("first.row")).alias("removed"))

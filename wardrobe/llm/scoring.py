@@ -158,22 +158,29 @@ def score_documents(docs: DataFrame, rank_path: str) -> DataFrame:
                 column = np.zeros(len(word), kind)
                 column[at] = [s[i] for s in sums]
                 columns.append(pa.array(column))
+            # The text's id travels in its row of sums, so nothing has to be joined back.
+            own = np.full(len(word), -1)
+            own[at] = np.arange(len(at))
+            own = pa.array(own, pa.int64(), mask=own < 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(word, pa.binary()), pa.array(row, pa.int64()), pa.array(times, pa.int64()), *columns],
-                ["word", "row", "times", "tokens", "sure", "base", "sum"])
-
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    reduced = numbered.select("row", "text").mapInArrow(
-        reduce, "word binary, row long, times long, tokens long, sure long, base double, sum double")
+                [pa.array(word, pa.binary()), pa.array(row, pa.int64()), pa.array(times, pa.int64()), *columns,
+                 batch["doc_id"].take(own), batch["held_out"].take(own)],
+                ["word", "row", "times", "tokens", "sure", "base", "sum", "doc_id", "held_out"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    reduced = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text").mapInArrow(
+        reduce, "word binary, row long, times long, tokens long, sure long, base double, sum double, "
+                f"doc_id {kind}, held_out boolean")
     rare = scored.where(~frequent).select("word", "known", "lattice")
     times = F.col("times")
     joined = reduced.join(rare, "word", "left").select(
-        "row", "tokens", (F.col("sure") + F.when(F.col("known") > 0, times).otherwise(0)).alias("sure"),
+        "row", "doc_id", "held_out", "tokens", (F.col("sure") + F.when(F.col("known") > 0, times).otherwise(0)).alias("sure"),
         (F.col("base") + times * F.coalesce(F.log10(F.col("known") + 1), F.lit(0.0))).alias("base"),
         (F.col("sum") + times * F.coalesce("lattice", F.lit(0.0))).alias("sum"))
-    totals = joined.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("tokens", "sure", "base", "sum")])
+    totals = joined.groupBy("row").agg(*[F.max(c).alias(c) for c in ("doc_id", "held_out")],
+                                       *[F.sum(c).alias(c) for c in ("tokens", "sure", "base", "sum")])
     per_token = math.log10(train_tokens + distinct + 1)
-    return numbered.select("row", "doc_id", "held_out").join(totals, "row").select(
+    return totals.select(
         "doc_id", "held_out", F.col("tokens").alias("n_tokens"), F.col("sure").alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("tokens") * per_token).alias("base_score"), F.col("sum").alias("score"))

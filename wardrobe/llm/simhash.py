@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardrobe.llm.components import connected_components
-from wardrobe.llm.text import lower_words
+from wardrobe.llm.text import lower_words, numbered
 from wardrobe.session import materialize
 
 SHINGLE_WORDS = 3
@@ -109,23 +109,35 @@ def _ball_links(prints: DataFrame) -> DataFrame:
                  .select(F.col("fp").alias("a"), F.col("centre").alias("b")).distinct())
 
 
+def _groups(prints: DataFrame) -> DataFrame:
+    """(fp, least, root): each distinct fingerprint with its smallest doc_id and its group."""
+    nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
+    roots = connected_components(fingerprint_links(nodes.select("fp")))
+    return (nodes.join(roots.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
+                 .select("fp", "least", F.coalesce("root", "fp").alias("root")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, fp, component_id) per row of ``docs``; ``component_id`` is the smallest
     doc_id of the group. Repeated rows are copies of each other."""
     prints = materialize(docs.select("doc_id", fingerprint(F.col("text")).alias("fp")), "fingerprints")
-    nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    roots = connected_components(fingerprint_links(nodes.select("fp")))
-    rooted = (nodes.join(roots.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
-                   .select("fp", "least", F.coalesce("root", "fp").alias("root")))
+    rooted = _groups(prints)
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     return prints.join(rooted.join(groups.hint("merge"), "root").select("fp", "component_id").hint("merge"), "fp")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest id of its group. Rows without an
-    id stay."""
-    copies = near_duplicates(docs.select("doc_id", "text")).where("doc_id <> component_id")
-    return docs.join(copies.select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of ``docs``: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a stored number, so of two rows that share an id a unique text
+    stays, and of repeated rows one does.
+    """
+    rows = numbered(docs)
+    prints = materialize(rows.select("row", F.col("doc.doc_id").alias("doc_id"),
+                                     fingerprint(F.col("doc.text")).alias("fp")), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
+    kept = prints.join(_groups(prints).select("fp", "root").hint("merge"), "fp").groupBy("root").agg(first)
+    return rows.join(kept.hint("merge"), "row", "left_semi").select("doc.*")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,11 @@ expressions and the Python helper split alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardrobe.session import materialize
+
 SPACES = r"[\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -20,7 +22,13 @@ def words(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """Number of words as a long; 0 for null or blank text."""
-    return F.coalesce(F.size(words(text)), F.lit(0)).cast("long")
+    return F.size(words(F.coalesce(text, F.lit("")))).cast("long")
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """(row, doc): the rows of ``docs`` as structs, each with a number of its own. They are stored,
+    so that every later step sees the same numbers; ids may repeat or be missing."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
 
 
 def lower_words(text: str | None) -> list[bytes]:
