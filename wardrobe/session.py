@@ -65,7 +65,12 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
 
 
 def discard(stored: DataFrame) -> None:
-    """Delete a table that ``materialize`` returned, once nothing reads it any more."""
+    """Delete a table that ``materialize`` returned, once nothing reads it any more.
+
+    Spark frees the shuffle files of finished steps when the driver collects its garbage, so
+    that is asked for as well: long jobs would otherwise keep all of them until they end.
+    """
     spark = stored.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path(stored.stored_at)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    spark._jvm.System.gc()
