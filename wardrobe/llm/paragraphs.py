@@ -118,15 +118,16 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def similar_links(paragraphs: DataFrame) -> DataFrame:
-    """(a, b): links between distinct paragraphs (pid, bands, text)."""
-    keyed = paragraphs.select("pid", F.explode("bands").alias("key"))
+def similar_links(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b): links between distinct ``paragraphs`` (pid, row, line, bands); ``texts`` has the
+    text of each (row, line)."""
+    keyed = paragraphs.select("pid", "row", "line", F.explode("bands").alias("key"))
     sizes = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"),
                                      F.sum(F.xxhash64("pid").cast("decimal(38,0)")).alias("members"))
     buckets = sizes.where("n > 1").groupBy("n", "members").agg(F.min("key").alias("key"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     met = materialize(keyed.join(buckets.select("key", blocks.alias("blocks")), "key"), "buckets")
-    rows = met.join(paragraphs.select("pid", "text"), "pid").select(
+    rows = met.join(texts, ["row", "line"]).select(
         "pid", "text", "key", "blocks", F.pmod(F.xxhash64("pid"), "blocks").cast("int").alias("own"))
     dealt = rows.select("pid", "text", "key", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     dealt = dealt.select("pid", "text", "key", "own", F.least("own", "other").alias("i"),
@@ -145,26 +146,23 @@ def _lines(rows: DataFrame) -> DataFrame:
 def _repeated_paragraphs(rows: DataFrame) -> DataFrame:
     """``repeated_paragraphs`` of numbered documents, with their ``row``.
 
-    Texts aren't stored again: only distinct paragraphs are read for their bands, and only those
-    that share a band for the comparison.
+    Texts aren't stored again: only those that share a band are read once more.
     """
     table = materialize(_lines(rows).select(
-        F.monotonically_increasing_id().alias("pid"), "row", "doc_id", "line",
-        F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")), "paragraphs")
-    same = table.groupBy("h1", "h2").agg(F.min(F.struct("pid", "row", "line")).alias("one"))
-    distinct = materialize(_lines(rows).select("row", "line", "text").join(
-        same.select("one.*").hint("merge"), ["row", "line"]).select("pid", "text", bands(F.col("text")).alias("bands")), "bands")
-    roots = connected_components(similar_links(distinct)).withColumnRenamed("node", "pid")
-    grouped = same.select("h1", "h2", "one.pid").join(roots, "pid", "left").select("h1", "h2", F.coalesce("root", "pid").alias("group_id"))
+        F.monotonically_increasing_id().alias("pid"), "row", "doc_id", "line", F.xxhash64("text").alias("h1"),
+        F.xxhash64(F.lit(1), "text").alias("h2"), bands(F.col("text")).alias("bands")), "paragraphs")
+    same = table.groupBy("h1", "h2").agg(F.min("pid").alias("pid"))
+    distinct = table.join(same.select("pid").hint("merge"), "pid", "left_semi").select("pid", "row", "line", "bands")
+    links = similar_links(distinct, _lines(rows).select("row", "line", "text"))
+    roots = connected_components(links).withColumnRenamed("node", "pid")
+    grouped = same.join(roots, "pid", "left").select("h1", "h2", F.coalesce("root", "pid").alias("group_id"))
     members = table.join(grouped, ["h1", "h2"]).select("row", "doc_id", "line", "group_id")
     place = F.struct("doc_id", "row", "line")
     groups = members.groupBy("group_id").agg(F.min(place).alias("first"), F.min("row").alias("lo"), F.max("row").alias("hi")) \
                     .where("lo < hi").select("group_id", "first")
-    found = materialize(members.join(groups, "group_id").select(
+    return materialize(members.join(groups, "group_id").select(
         "row", "doc_id", "line", "group_id", F.col("first.doc_id").alias("first_doc_id"),
         (place != F.col("first")).alias("removed")), "repeated")
-    discard(distinct)
-    return found
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
