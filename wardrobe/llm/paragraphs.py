@@ -138,8 +138,10 @@ def similar_links(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _lines(rows: DataFrame) -> DataFrame:
     """(row, doc_id, line, text): the paragraphs of numbered documents; ``line`` counts from 0."""
+    # The id is taken out of the struct first, or every line would carry its whole document along.
     return (rows.where("doc.doc_id is not null")
-                .select("row", "doc.doc_id", F.posexplode(F.split("doc.text", "\n")).alias("line", "text"))
+                .select("row", "doc.doc_id", F.split("doc.text", "\n").alias("lines"))
+                .select("row", "doc_id", F.posexplode("lines").alias("line", "text"))
                 .where(word_count(F.col("text")) >= MIN_WORDS))
 
 
