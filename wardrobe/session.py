@@ -64,13 +64,18 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     return stored
 
 
-def discard(stored: DataFrame) -> None:
-    """Delete a table that ``materialize`` returned, once nothing reads it any more.
+def free_shuffles(spark: SparkSession) -> None:
+    """Free the shuffle files of finished steps.
 
-    Spark frees the shuffle files of finished steps when the driver collects its garbage, so
-    that is asked for as well: long jobs would otherwise keep all of them until they end.
+    Spark deletes them when the driver collects its garbage. A long job that stores its steps
+    has little garbage, so it would keep all of them until it ends unless asked.
     """
+    spark._jvm.System.gc()
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete a table that ``materialize`` returned, once nothing reads it any more."""
     spark = stored.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path(stored.stored_at)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-    spark._jvm.System.gc()
+    free_shuffles(spark)
