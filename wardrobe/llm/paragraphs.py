@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 from wardrobe.llm.components import connected_components
 from wardrobe.llm.runs import repeated_runs
 from wardrobe.llm.text import lower_words, numbered, word_count
-from wardrobe.session import discard, materialize
+from wardrobe.session import discard, free_shuffles, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -127,6 +127,7 @@ def similar_links(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
     buckets = sizes.where("n > 1").groupBy("n", "members").agg(F.min("key").alias("key"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     met = materialize(keyed.join(buckets.select("key", blocks.alias("blocks")), "key"), "buckets")
+    free_shuffles(met.sparkSession)
     rows = met.join(texts, ["row", "line"]).select(
         "pid", "text", "key", "blocks", F.pmod(F.xxhash64("pid"), "blocks").cast("int").alias("own"))
     dealt = rows.select("pid", "text", "key", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
@@ -162,9 +163,11 @@ def _repeated_paragraphs(rows: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "row", "line")
     groups = members.groupBy("group_id").agg(F.min(place).alias("first"), F.min("row").alias("lo"), F.max("row").alias("hi")) \
                     .where("lo < hi").select("group_id", "first")
-    return materialize(members.join(groups, "group_id").select(
+    found = materialize(members.join(groups, "group_id").select(
         "row", "doc_id", "line", "group_id", F.col("first.doc_id").alias("first_doc_id"),
         (place != F.col("first")).alias("removed")), "repeated")
+    discard(table)
+    return found
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
