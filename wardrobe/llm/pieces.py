@@ -29,6 +29,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 MODEL_FILE = "piece_bpe_32k.model"
 CUT_CHARS = 100_000
+BATCH_BYTES = 1_000_000
 SPACE = "▁"  # stands for a space inside pieces
 PIECE_TYPES = sentencepiece_model_pb2.ModelProto.SentencePiece
 
@@ -178,10 +179,9 @@ def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def piece_coder(spark: SparkSession, model_path: str) -> tuple[Callable[[Column], Column],
-                                                               Callable[[Column], Column]]:
-    """(encode, decode) column functions: text to a struct of ``ids`` and ``ends`` (see
-    ``PieceEncoder.encode``), ids to text. The model, under a megabyte, is broadcast."""
+def piece_coder(spark: SparkSession, model_path: str) -> Callable[[Column], Column]:
+    """A column function from text to a struct of ``ids`` and ``ends`` (see
+    ``PieceEncoder.encode``). The model, under a megabyte, is broadcast."""
     with open(model_path, "rb") as file:
         model = spark.sparkContext.broadcast(file.read())
 
@@ -193,30 +193,48 @@ def piece_coder(spark: SparkSession, model_path: str) -> tuple[Callable[[Column]
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(at, np.concatenate(
             [none[0], *(c[i] for c in coded)], dtype=np.int32, casting="unsafe")) for i in (0, 1)], ["ids", "ends"])
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        library = encoder(model.value).library
-        return pa.array([library.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid else ""
-                         for x in ids], pa.string())
-
-    # Marked so that Spark keeps one evaluation instead of encoding again inside ``decode``.
-    return encode.asNondeterministic(), decode
+    return encode
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with a column ``pieces``: ``ids`` and ``ends``."""
-    encode, _ = piece_coder(docs.sparkSession, model_path)
-    return docs.withColumn("pieces", encode(F.col("text")))
+    return docs.withColumn("pieces", piece_coder(docs.sparkSession, model_path)(F.col("text")))
+
+
+def code_documents(docs: DataFrame, model_path: str) -> DataFrame:
+    """(doc_id, ids, ends, decoded) per row of ``docs``: ``encode_pieces`` and the way back in one
+    pass, with about ``BATCH_BYTES`` of text in memory at a time."""
+    with open(model_path, "rb") as file:
+        model = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = encoder(model.value)
+        for batch in batches:
+            rows, start, size = [], 0, 0
+            for n, value in enumerate(batch["text"], 1):
+                text = value.as_py() or ""
+                ids, ends = coder.encode(text) if text else (np.empty(0, np.int32),) * 2
+                rows.append((ids, ends, coder.library.decode(ids.tolist()) if text else ""))
+                size += len(text)
+                if size >= BATCH_BYTES or n == len(batch):
+                    at = np.cumsum([0, *(len(r[0]) for r in rows)], dtype=np.int32)
+                    lists = [pa.ListArray.from_arrays(at, np.concatenate([r[i] for r in rows], dtype=np.int32, casting="unsafe"))
+                             for i in (0, 1)]
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, n - start), *lists,
+                                                      pa.array([r[2] for r in rows], pa.string())], ["doc_id", "ids", "ends", "decoded"])
+                    rows, start, size = [], n, 0
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        code, "doc_id long, ids array<int>, ends array<int>, decoded string")
 
 
 def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Piece count, digests of the ids and of the decoded text, and the source bytes that the
     pieces cover, per document."""
-    encode, decode = piece_coder(spark, model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    coded = docs.select("doc_id", encode(F.col("text")).alias("pieces")).select("doc_id", "pieces.*")
+    coded = code_documents(docs, model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_bytes"))
