@@ -33,7 +33,7 @@ TOP = 5
 QUERY_STEP = 50
 PAGE = 128
 FAN_OUT = 16
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 20_000  # vectors a block holds on average at most
 
 
 class Node:
@@ -115,9 +115,11 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame
     queries = rows.where("query").select("vec_id", "vec")
     copy = F.row_number().over(Window.partitionBy("vec").orderBy("vec_id"))
     stored = rows.select("vec_id", "vec", copy.alias("copy")).where(F.col("copy") <= k + 1).drop("copy")
-    n_stored = 1 + rows.count() // BLOCK_ROWS
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_stored = max(1 + rows.count() // BLOCK_ROWS, tasks)
     n_queries = 1 + queries.count() // BLOCK_ROWS
-    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
+    # Both sides need block numbers of one type, or equal ones would hash to different partitions.
+    block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = queries.select("*", block(n_queries).alias("q")).select("*", every(n_stored).alias("s"))
     right = stored.select("*", block(n_stored).alias("s")).select("*", every(n_queries).alias("q"))
@@ -126,7 +128,10 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame
         found = search_block(queries, stored, k) if len(queries) and len(stored) else []
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
 
-    found = left.groupBy("q", "s").cogroup(right.groupBy("q", "s")).applyInPandas(
+    # With a stated number of partitions, Spark doesn't put small blocks into one task. Searching
+    # a block takes far longer than its size suggests.
+    spread = lambda side: side.repartition(max(tasks, n_stored * n_queries), "q", "s").groupBy("q", "s")
+    found = spread(left).cogroup(spread(right)).applyInPandas(
         search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
