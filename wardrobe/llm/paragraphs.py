@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardrobe.llm.components import connected_components
-from wardrobe.llm.runs import repeated_runs
+from wardrobe.llm.runs import repeated_runs, stretch_hashes
 from wardrobe.llm.text import lower_words, numbered, word_count
 from wardrobe.session import discard, free_shuffles, materialize
 
@@ -58,19 +58,27 @@ def shingles(text: str) -> set[bytes]:
     return {b" ".join(words[i:i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))}
 
 
-def band_keys(text: str) -> np.ndarray:
-    hashes = np.array([xxhash.xxh3_64_intdigest(s) for s in shingles(text)], np.uint64)
-    least = np.concatenate([(part[:, None] * _FACTORS).min(axis=0)[None]
-                            for part in np.array_split(hashes, 1 + len(hashes) // 10_000)]).min(axis=0)
-    keys = ((least >> np.uint64(17)).reshape(BANDS, ROWS_PER_BAND) * _MIX).sum(axis=1, dtype=np.uint64)
+def band_keys(texts: list[str]) -> np.ndarray:
+    """The band keys of each text of at least ``SHINGLE_WORDS`` words, one row per text.
+
+    The words of all texts stand in one array, so that every MinHash value is one pass over it.
+    """
+    words = [lower_words(t) for t in texts]
+    ends = np.cumsum([len(own) for own in words])
+    hashes = stretch_hashes(np.array([xxhash.xxh3_64_intdigest(w) for own in words for w in own], np.uint64), SHINGLE_WORDS)
+    # Shingles that begin in one text and end in the next are left out.
+    inside = np.ones(len(hashes), bool)
+    inside[(ends[:-1, None] - np.arange(1, SHINGLE_WORDS)).ravel()] = False
+    hashes, starts = hashes[inside], np.r_[0, ends[:-1]] - np.arange(len(texts)) * (SHINGLE_WORDS - 1)
+    least = np.column_stack([np.minimum.reduceat(hashes * factor, starts) for factor in _FACTORS])
+    keys = ((least >> np.uint64(17)).reshape(-1, BANDS, ROWS_PER_BAND) * _MIX).sum(axis=2, dtype=np.uint64)
     return (keys ^ (np.arange(BANDS, dtype=np.uint64) << np.uint64(60))).view(np.int64)
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def bands(texts: pa.Array) -> pa.Array:
-    keys = [band_keys(t.as_py()) for t in texts]
-    return pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS,
-                                    np.concatenate([*keys, np.empty(0, np.int64)]))
+    keys = band_keys(texts.to_pylist()) if len(texts) else np.empty((0, BANDS), np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, keys.ravel())
 
 
 def links_of(ids: list[int], texts: list[str], sides: list[bool] | None = None) -> Iterator[tuple[int, int]]:
