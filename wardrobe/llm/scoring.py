@@ -10,8 +10,8 @@ Beside it stands a plain word model with add-one smoothing.
 
 Texts are reduced to word counts where they are read. Frequent words - at most
 ``FREQUENT`` by definition, since each holds at least that fraction of all tokens - are
-scored there from a broadcast table; all others meet their scores in a shuffled join, in
-which no word has more than that fraction of the rows.
+scored there from a broadcast table, which holds a digest in place of a long word; all others
+meet their scores in a shuffled join, in which no word has more than that fraction of the rows.
 
 A null or empty text is just its end. Repeated rows are scored apart. Without training texts
 every count is 0 and all pieces are equally likely.
@@ -19,6 +19,7 @@ every count is 0 and all pieces are equally likely.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 from collections import Counter
@@ -63,16 +64,41 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counts()
 
 
-def word_score(word: bytes, pieces: dict[bytes, float], longest: int) -> float:
-    """Log probability of a space and ``word``, summed over all segmentations."""
+def with_beginnings(pieces: dict[bytes, float]) -> dict[bytes, float | None]:
+    """``pieces`` and, with no score, all beginnings of pieces that are none themselves."""
+    return {p[:n]: None for p in pieces for n in range(1, len(p))} | pieces
+
+
+def word_score(word: bytes, pieces: dict[bytes, float | None]) -> float:
+    """Log probability of a space and ``word``, summed over all segmentations.
+
+    ``pieces`` comes from ``with_beginnings``: from each place, pieces are looked up byte by
+    byte until none goes on.
+    """
     text = b" " + word
-    ways = [0.0]
-    for end in range(1, len(text) + 1):
-        terms = [ways[start] + p for start in range(max(0, end - longest), end)
-                 if (p := pieces.get(text[start:end])) is not None]
-        top = max(terms, default=-math.inf)
-        ways.append(top + math.log(sum([math.exp(t - top) for t in terms])) if terms else -math.inf)
-    return ways[-1]
+    terms = [[] for _ in range(len(text) + 1)]
+    terms[0].append(0.0)
+    for start, sums in enumerate(terms):
+        if not sums:
+            continue
+        top = max(sums)
+        way = top + math.log(sum([math.exp(t - top) for t in sums])) if len(sums) > 1 else top
+        terms[start] = None
+        for end in range(start + 1, len(text) + 1):
+            piece = text[start:end]
+            if piece not in pieces:
+                break
+            if (p := pieces[piece]) is not None:
+                terms[end].append(way + p)
+    return way if sums else -math.inf
+
+
+def short_key(word: bytes) -> bytes:
+    """``word`` itself up to 16 bytes, else its MD5 digest; ``SHORT_KEY`` is the same in Spark."""
+    return word if len(word) <= 16 else hashlib.md5(word, usedforsecurity=False).digest()
+
+
+SHORT_KEY = "if(octet_length(word) <= 16, word, unhex(md5(word)))"
 
 
 def piece_scores(words: DataFrame, n_texts: int, ranks: bytes) -> tuple[dict[bytes, float], float]:
@@ -99,13 +125,12 @@ def piece_scores(words: DataFrame, n_texts: int, ranks: bytes) -> tuple[dict[byt
 
 
 def _scorer(spark: SparkSession, pieces: dict[bytes, float]) -> Callable:
-    sent = spark.sparkContext.broadcast(pieces)
+    sent = spark.sparkContext.broadcast(with_beginnings(pieces))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sent.value
-        longest = max(map(len, table))
         for batch in batches:
-            scores = [word_score(w, table, longest) / math.log(10) for w in batch["word"].to_pylist()]
+            scores = [word_score(w, table) / math.log(10) for w in batch["word"].to_pylist()]
             yield batch.append_column("lattice", pa.array(scores, pa.float64()))
 
     return score
@@ -133,7 +158,7 @@ def score_documents(docs: DataFrame, rank_path: str) -> DataFrame:
     frequent = F.col("n") * FREQUENT >= n_all
     table = spark.sparkContext.broadcast({
         bytes(w): (known, math.log10(known + 1), lattice)
-        for w, known, lattice in scored.where(frequent).select("word", "known", "lattice").toLocalIterator()})
+        for w, known, lattice in scored.where(frequent).select(F.expr(SHORT_KEY), "known", "lattice").toLocalIterator()})
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of sums per text, under a key that no word can have, and a row per rare word."""
@@ -144,7 +169,7 @@ def score_documents(docs: DataFrame, rank_path: str) -> DataFrame:
                 tokens, known, base, lattice = 1, int(n_texts > 0), math.log10(n_texts + 1), end / math.log(10)
                 for w, n in Counter(lower_words(text.as_py())).items():
                     tokens += n
-                    if found := common.get(w):
+                    if found := common.get(short_key(w)):
                         known += n * (found[0] > 0)
                         base += n * found[1]
                         lattice += n * found[2]
