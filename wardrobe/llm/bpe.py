@@ -2,7 +2,7 @@
 
 The rank file is read once where the job starts and broadcast (a vocabulary file is about
 a megabyte), so executors need no file of their own. Long texts are cut at safe boundaries
-before encoding: between a word character and a following space no match of the split
+before encoding: between a word character and following white space no match of the split
 pattern can span the cut, so the ids equal those of the uncut text and the regular
 expression engine never works on one huge string.
 
@@ -29,7 +29,7 @@ PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
            r"""|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 CUT_CHARS = 100_000
-SAFE_CUT = re.compile(r"\w(?= )")
+SAFE_CUT = re.compile(r"\w(?=[ \t\r\n])")
 
 
 @lru_cache(maxsize=2)
