@@ -4,6 +4,9 @@
 ``quality_report`` measures every text with built-in expressions and compiles the table
 into the ``failed_rules`` column; no row leaves the JVM.
 
+Stop words count in any case, and their rule holds for texts in Latin script, whose languages
+the list covers. Word length says nothing about scripts without spaces between words.
+
 Null and blank texts have no words: every count is 0 and they fail the length rule.
 Repeated rows are measured one by one. Columns of the input never clash with the measures,
 because the input row is carried as one struct.
@@ -18,18 +21,25 @@ from pyspark.sql import functions as F
 
 from wardrobe.llm.text import words
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of English, French, German, Spanish, Italian, Portuguese, Dutch,
+# Polish and Swedish.
 STOP_WORDS = (
     "the of and to in a is that for it with as was on be at by this are from or an "
     "la le de et les des un une en que qui est dans du pour sur par pas plus avec "
     "der die und das den von zu mit ist im ein eine sich auf nicht dem "
-    "el los las y por con no se su lo al del"
+    "el los las y por con no se su lo al del "
+    "il di che non per una sono della è "
+    "o os as do da em um uma não para com "
+    "het een van voor niet dat zijn met "
+    "i w z na się nie do jest to że "
+    "och att det som är inte på av för"
 ).split()
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A text passes when ``low <= measure <= high``; a missing bound is not checked."""
+    """A text passes when ``low <= measure <= high``; a missing bound is not checked, nor is a
+    measure that is null, because it says nothing about the text."""
 
     name: str
     measure: str
@@ -42,11 +52,13 @@ class Rule:
             tests = tests | (value < self.low)
         if self.high is not None:
             tests = tests | (value > self.high)
-        return F.coalesce(tests, F.lit(True))
+        return F.coalesce(tests, F.lit(False))
 
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
+LATIN = r"[A-Za-z]+"
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 RULES = (
     Rule("word_length", "mean_word_chars", 2.5, 12.0),
     Rule("symbols", "symbol_ratio", high=0.1),
@@ -69,18 +81,19 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     split = docs.select(F.struct("*").alias("row"), text.alias("text")).select(
         "row", words(F.col("text")).alias("words"),
         F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-        F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"))
-    common = [*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)]
+        F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.regexp_count("text", F.lit(LATIN)).alias("n_latin"),
+        F.regexp_count("text", F.lit(UNSPACED)).alias("n_unspaced"))
     word = lambda i: F.get("words", i)
     windows = F.transform(
         F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
         lambda w, i: F.struct(F.xxhash64(w, word(i + 1), word(i + 2)).alias("h"), i.alias("i")))
     counted = split.select(
-        "row", "n_symbols", F.size("words").cast("long").alias("n_words"),
+        "row", "n_symbols", "n_latin", "n_unspaced", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: w.isin(common))).alias("n_stop_words"),
+        F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).alias("n_stop_words"),
         F.sort_array(windows).alias("windows"))
     near = lambda i: F.get("windows", i)["h"]
     twins = counted.withColumn("repeated", F.transform(
@@ -91,9 +104,9 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
     measured = twins.withColumn("n_repeat_words", covered.cast("long")).drop("windows", "repeated")
     n = F.greatest(F.col("n_words"), F.lit(1))
     measured = measured.select(
-        "*", (F.col("word_chars") / n).alias("mean_word_chars"),
+        "*", F.when(F.col("n_unspaced") * 2 <= F.col("word_chars"), F.col("word_chars") / n).alias("mean_word_chars"),
         (F.col("n_symbols") / n).alias("symbol_ratio"),
-        (F.col("n_stop_words") / n).alias("stop_word_ratio"),
+        F.when(F.col("n_latin") * 2 >= F.col("n_words"), F.col("n_stop_words") / n).alias("stop_word_ratio"),
         (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("dup_line_ratio"),
         ((F.col("n_words") < MIN_WORDS)
          | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))).alias("base_failed"))
