@@ -80,10 +80,20 @@ def test_quality_counts_and_verdict(docs):
         runs = Counter(zip(words, words[1:], words[2:]))
         covered = {k for j in range(len(words) - 2) if runs[tuple(words[j:j + 3])] > 1 for k in range(j, j + 3)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
-    assert rows[5].kept and not rows[7].kept and not rows[9].kept and not rows[0].kept
+    assert rows[5].kept and rows[7].kept and not rows[9].kept and not rows[0].kept
     assert rows[11].n_dup_lines == 1
     good = quality.keep_good(docs)
-    assert good.columns == docs.columns and sorted(r.doc_id for r in good.collect()) == [5, 6, 8, 11]
+    assert good.columns == docs.columns and sorted(r.doc_id for r in good.collect()) == [5, 6, 7, 8, 11]
+
+
+def test_quality_in_other_scripts(spark):
+    russian = " ".join(f"слово{i} и город{i} стоят рядом" for i in range(20))
+    japanese = " ".join(f"これは{i}番目の文章であり、ここで終わります。" for i in range(60))
+    italian = " ".join(f"la casa{i} di pietra non è grande" for i in range(10))
+    no_prose = " ".join(f"item{i} price{i} stock{i}" for i in range(30))
+    docs = spark.createDataFrame(enumerate([russian, japanese, italian, no_prose]), "doc_id long, text string")
+    failed = {r.row.doc_id: r.failed_rules for r in quality.quality_report(docs).collect()}
+    assert failed == {0: [], 1: [], 2: [], 3: ["stop_words"]}
 
 
 def test_licenses(docs):
@@ -110,6 +120,16 @@ def test_bpe_equals_the_library_and_round_trips(spark, docs):
     assert isinstance(library, tiktoken.Encoding) and len(list(bpe.cut(TEXTS[9]))) > 1
 
 
+def test_texts_with_line_breaks_only_are_cut():
+    with open(RANKS, "rb") as file:
+        library = bpe.encoding(file.read())
+    for gap in ("\n", "\t", "\r\n", "\n\n ", " \n"):
+        text = gap.join(["ab", "c1", "d_"] * 200)
+        pieces = list(bpe.cut(text, 50))
+        assert len(pieces) > 10 and "".join(pieces) == text
+        assert [i for p in pieces for i in library.encode_ordinary(p)] == library.encode_ordinary(text)
+
+
 def test_scores_equal_brute_force(spark, docs):
     rows = {r.doc_id: r for r in scoring.score_documents(docs, RANKS).collect()}
     held = {r.doc_id: r.h for r in docs.select("doc_id", scoring.is_held_out(F.col("doc_id")).alias("h")).collect()}
@@ -126,7 +146,14 @@ def test_word_score_sums_all_segmentations():
     pieces = {b" a": 0.2, b" ": 0.1, b"a": 0.3, b"b": 0.1, b"ab": 0.05, b" ab": 0.02}
     logs = {p: math.log(v) for p, v in pieces.items()}
     total = 0.02 + 0.1 * 0.05 + 0.2 * 0.1 + 0.1 * 0.3 * 0.1
-    assert math.isclose(scoring.word_score(b"ab", logs, 3), math.log(total))
+    assert math.isclose(scoring.word_score(b"ab", scoring.with_beginnings(logs)), math.log(total))
+    assert scoring.word_score(b"ac", scoring.with_beginnings(logs)) == -math.inf
+
+
+def test_long_frequent_words_have_equal_short_keys(spark):
+    words = [b"", b"a" * 16, b"b" * 17, "語".encode() * 400]
+    rows = spark.createDataFrame([(w,) for w in words], "word binary")
+    assert [bytes(r[0]) for r in rows.select(F.expr(scoring.SHORT_KEY)).collect()] == [scoring.short_key(w) for w in words]
 
 
 def test_mix_meets_targets(spark):
@@ -151,6 +178,14 @@ def test_mix_keeps_clashing_columns(docs):
     assert mixing.mix_documents(docs).columns == docs.columns
 
 
+def test_band_keys_depend_on_the_set_of_shingles_alone():
+    texts = [PROSE, "a b c d e", PROSE.upper(), "z " * 30, " ".join(f"w{i}" for i in range(5000)), PROSE + " " + PROSE[:60]]
+    together = paragraphs.band_keys(texts)
+    assert together.shape == (6, paragraphs.BANDS) and (together[0] == together[2]).all()
+    assert all((paragraphs.band_keys([t])[0] == own).all() for t, own in zip(texts, together))
+    assert (together[0] == together[5]).any() and not (together[0] == together[4]).any()
+
+
 def test_repeated_paragraphs(spark):
     passage, own = PROSE, " ".join(reversed(PROSE.split()))
     edited = passage.replace("brick of", "tile of")
