@@ -47,18 +47,19 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/wardrobe/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+def materialize(df: DataFrame, name: str = "materialized", compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as a Parquet table under the shared checkpoint folder and continue
     from the stored copy.
 
     For an intermediate that several later steps read (such as a model's training and
     scoring features): it is computed once, its lineage is cut, and a lost executor costs
     a re-read of the stored files rather than a recomputation from the source tables. (An
-    eager ``checkpoint()`` of an uncached frame would compute it twice.)
+    eager ``checkpoint()`` of an uncached frame would compute it twice.) Tables that hold whole
+    texts are much smaller with ``zstd`` as their ``compression``.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=compression)
     stored = spark.read.parquet(path)
     stored.stored_at = path
     return stored
