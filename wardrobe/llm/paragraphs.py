@@ -229,7 +229,7 @@ def _passages(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     rows = numbered(docs)
     whole = _repeated_paragraphs(rows)
     lines = whole.where("removed").groupBy("row").agg(F.collect_set("line").alias("cuts"))
-    left = materialize(_cut(rows, lines, _without_lines), "left")
+    left = materialize(_cut(rows, lines, _without_lines), "left", compression="zstd")
     discard(rows)
     return whole, repeated_runs(left.select("row", "doc.doc_id", "doc.text")), left
 

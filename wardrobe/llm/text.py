@@ -28,7 +28,8 @@ def word_count(text: Column) -> Column:
 def numbered(docs: DataFrame) -> DataFrame:
     """(row, doc): the rows of ``docs`` as structs, each with a number of its own. They are stored,
     so that every later step sees the same numbers; ids may repeat or be missing."""
-    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    return materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")),
+                       "numbered", compression="zstd")
 
 
 def lower_words(text: str | None) -> list[bytes]:
