@@ -73,3 +73,16 @@ def test_any_date_range_from_stored_audiences(spark, scratch):
     sql = audiences.AUDIENCE_OVERLAP_SQL.replace("CAST(date_trunc('month', t_dat) AS DATE)", f"DATE '{first}'").replace(
         "WHERE customer", f"WHERE t_dat BETWEEN '{first}' AND '{last}' AND customer").replace("month_start", "period")
     assert_same(audiences.overlap_between(spark, f"{scratch}/audiences", first, last), duckdb_result(ODD, sql))
+
+
+def test_steps_reach_seven_days_across_spans(spark):
+    owned = spark.createDataFrame([(1, 10, [DAY]), (1, 20, [DAY + datetime.timedelta(days=n) for n in range(9)]),
+                                   (2, 20, [DAY + datetime.timedelta(days=1)])], "buyer long, article_id int, days array<date>")
+    steps = journeys.purchase_steps(owned).where("article_id = 10").collect()
+    assert sorted((s.next_id, (s.next_dat - s.t_dat).days) for s in steps) == [(20, n) for n in range(1, 8)]
+
+
+def test_only_sequences_with_known_parts_are_tried(spark):
+    known = spark.createDataFrame([([1, 2],), ([2, 3],), ([2, 2],)], "articles array<int>")
+    tried = {(*r.articles, r.next_id) for r in journeys.longer_candidates(known).collect()}
+    assert tried == {(1, 2, 3), (1, 2, 2), (2, 2, 3), (2, 2, 2)}

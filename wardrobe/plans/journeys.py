@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardrobe.functions.keys import buyer_digest
 from wardrobe.operators.candidates import buyer_rows
 from wardrobe.session import materialize
 from wardrobe.sources import tables
@@ -15,45 +16,71 @@ RARE = 1_000    # a sequence counts if one of so many buyers made it
 STEP_DAYS = 7   # most days from one article of a sequence to the next
 
 
+def purchase_steps(owned: DataFrame) -> DataFrame:
+    """(buyer, article_id, t_dat, next_id, next_dat): every two purchases of a buyer that lie 1 to
+    ``STEP_DAYS`` days apart, from rows (buyer, article_id, days).
+
+    Days are dealt into spans of ``STEP_DAYS``. The purchase before lies in the same span or the
+    one before it, so two copies of a purchase meet all of them, and the join is on buyer and
+    span: no buyer's history meets in one task.
+    """
+    bought = owned.select("buyer", "article_id", F.explode("days").alias("t_dat"))
+    span = F.floor(F.unix_date("t_dat") / STEP_DAYS).cast("int")
+    after = bought.select("buyer", F.col("article_id").alias("next_id"), F.col("t_dat").alias("next_dat"),
+                          F.explode(F.array(span, span - 1)).alias("span"))
+    return (bought.withColumn("span", span).join(after, ["buyer", "span"])
+                  .where(F.datediff("next_dat", "t_dat").between(1, STEP_DAYS)).drop("span"))
+
+
+def longer_candidates(known: DataFrame) -> DataFrame:
+    """(articles, article_id, next_id): each of the equally long sequences ``known`` with its last
+    article and one that may follow. Without its first article, the longer sequence is known too."""
+    head, tail = F.slice("articles", 1, F.size("articles") - 1), F.slice("articles", 2, F.size("articles"))
+    last = F.element_at("articles", -1)
+    return known.select("articles", last.alias("article_id"), tail.alias("shared")).join(
+        known.select(head.alias("shared"), last.alias("next_id")), "shared").drop("shared")
+
+
 def frequent_sequences(tx: DataFrame, min_buyers: int = MIN_BUYERS) -> DataFrame:
     """(articles, n_buyers, share) of every ordered list of two or more articles that enough
     buyers bought one after the other, each 1 to ``STEP_DAYS`` days after the one before.
 
-    Sequences grow by one article at a time. For each the days on which buyers completed it are
-    stored, and only the purchases of the days after these are looked at. A purchase is dealt to
-    the days it can follow, so the join is on buyer and day: no buyer's history meets in one task.
+    Every part of a frequent sequence is frequent. So only frequent articles are paired, and
+    sequences grow by one article at a time along the steps of frequent pairs. There is one row
+    for each sequence and buyer, with the days on which the buyer completed it. Buyers are
+    numbered, since their ids would be most of what is shuffled.
     """
-    bought = materialize(buyer_rows(tx).select("customer_id", "t_dat", "article_id").distinct(), "purchases")
-    n_all = bought.select("customer_id").distinct().count()
-    least = max(min_buyers, -(-n_all // RARE))
+    rows = tx.where(F.col("customer_id").isNotNull()).select(
+        buyer_digest(F.col("customer_id")).alias("digest"), "article_id", "t_dat")
+    owned = materialize(rows.groupBy("digest", "article_id").agg(F.collect_set("t_dat").alias("days")), "purchases")
+    buyers = materialize(owned.select("digest").distinct().withColumn("buyer", F.monotonically_increasing_id()), "buyers")
+    least = max(min_buyers, -(-buyers.count() // RARE))
 
     def frequent(made: DataFrame) -> DataFrame:
-        return (made.select("articles", "customer_id").distinct().groupBy("articles")
-                    .agg(F.count(F.lit(1)).alias("n_buyers")).where(F.col("n_buyers") >= least))
-
-    made = bought.select(F.array("article_id").alias("articles"), "customer_id", "t_dat")
-    known = materialize(frequent(made), "sequences")
-    after = bought.join(known.select(F.col("articles")[0].alias("article_id")), "article_id", "left_semi").select(
-        "customer_id", "article_id", F.col("t_dat").alias("next_dat"),
-        F.explode(F.transform(F.sequence(F.lit(1), F.lit(STEP_DAYS)), lambda n: F.date_sub("t_dat", n))).alias("t_dat"))
-    after = materialize(after, "next_purchases")
-    found = []
-    while not known.isEmpty():
-        ends = made.join(known, "articles", "left_semi")
-        made = materialize(ends.join(after, ["customer_id", "t_dat"]).select(
-            F.array_append("articles", F.col("article_id")).alias("articles"), "customer_id",
-            F.col("next_dat").alias("t_dat")).distinct(), "sequence_ends")
-        before = known.select(F.col("articles").alias("start"), F.col("n_buyers").alias("n_start"))
-        known = materialize(frequent(made), "sequences")
-        start = F.slice("articles", 1, F.size("articles") - 1)
-        found.append(known.withColumn("start", start).join(before, "start").select(
-            "articles", "n_buyers", (F.col("n_buyers") / F.col("n_start")).alias("share")))
-    if not found:
-        return known.select("articles", "n_buyers", F.lit(1.0).alias("share"))
-    result = found[0]
-    for longer in found[1:]:
-        result = result.unionByName(longer)
-    return result
+        return materialize(made.groupBy("articles").agg(F.count(F.lit(1)).alias("n_buyers"))
+                               .where(F.col("n_buyers") >= least), "sequences")
+
+    before = frequent(owned.select(F.array("article_id").alias("articles")))
+    common = owned.join(before.select(F.col("articles")[0].alias("article_id")), "article_id", "left_semi")
+    steps = materialize(purchase_steps(common.join(buyers, "digest").drop("digest")), "steps")
+    pair = F.array("article_id", "next_id").alias("articles")
+    made = materialize(steps.groupBy(pair, "buyer").agg(F.collect_set("next_dat").alias("days")), "sequence_ends")
+    known, result = frequent(made), None
+    while True:
+        shorter = before.select(F.col("articles").alias("start"), F.col("n_buyers").alias("n_start"))
+        found = known.withColumn("start", F.slice("articles", 1, F.size("articles") - 1)).join(shorter, "start").select(
+            "articles", "n_buyers", (F.col("n_buyers") / F.col("n_start")).alias("share"))
+        result = found if result is None else result.unionByName(found)
+        longer = materialize(longer_candidates(known), "candidates")
+        if longer.isEmpty():
+            return result
+        ends = made.join(longer, "articles", "left_semi").select(
+            "articles", "buyer", F.element_at("articles", -1).alias("article_id"), F.explode("days").alias("t_dat"))
+        steps = materialize(steps.join(longer, ["article_id", "next_id"], "left_semi"), "steps")
+        met = ends.join(steps, ["buyer", "article_id", "t_dat"]).join(longer, ["articles", "next_id"], "left_semi")
+        made = materialize(met.groupBy(F.array_append("articles", F.col("next_id")).alias("articles"), "buyer")
+                              .agg(F.collect_set("next_dat").alias("days")), "sequence_ends")
+        before, known = known, frequent(made)
 
 
 def purchase_sequences(spark: SparkSession, path: str) -> DataFrame:
