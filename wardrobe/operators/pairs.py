@@ -127,9 +127,20 @@ def best_partner(scores: DataFrame) -> DataFrame:
                           F.col("best.score").cast("long").alias("score")))
 
 
+def best_partner_and_rest(scores: DataFrame) -> DataFrame:
+    """``best_partner`` with one more column ``rest``: the second highest score, 0 without one."""
+    order = Window.partitionBy("article_id").orderBy(F.desc("score"), "paired_article_id")
+    top = scores.withColumn("place", F.row_number().over(order)).where(F.col("place") <= 2)
+    first = F.col("place") == 1
+    return top.groupBy("article_id").agg(
+        F.max(F.when(first, F.col("paired_article_id"))).alias("paired_article_id"),
+        F.max("score").alias("score"), F.coalesce(F.max(F.when(~first, F.col("score"))), F.lit(0)).alias("rest"))
+
+
 def leader_scores(units: DataFrame, leaders: list[int]) -> DataFrame:
-    """(article_id, best, bound): each article's best partner among ``leaders`` as a struct of
-    ``score`` and ``neg_partner``, null without one, and the most that any other can score.
+    """(article_id, best, second, bound): each article's best partner among ``leaders`` as a struct
+    of ``score`` and ``neg_partner``, the next best, both null without one, and the most that any
+    other article can score.
 
     A buyer's units of the leaders are spread over their rows by a window, so the rows stay as
     many as before and are summed by article at once.
@@ -143,16 +154,19 @@ def leader_scores(units: DataFrame, leaders: list[int]) -> DataFrame:
     scored = [F.when((F.col("article_id") != a) & F.col(name).isNotNull(),
                      F.struct(F.col(name).alias("score"), F.lit(-a).cast("long").alias("neg_partner")))
               for name, a in zip(shares, leaders)]
-    return summed.select("article_id", F.array_max(F.array(*scored)).alias("best"), "bound")
+    best = F.sort_array(F.array(*scored), asc=False)
+    return summed.select("article_id", F.get(best, F.lit(0)).alias("best"), F.get(best, F.lit(1)).alias("second"), "bound")
 
 
 def best_partners(units: DataFrame, seeds: DataFrame | None = None, slice_size: int = SLICE_SIZE,
-                  n_leaders: int = LEADERS) -> DataFrame:
-    """(article_id, paired_article_id, score) from the stored counts of ``buyer_article_units``."""
+                  n_leaders: int = LEADERS, with_rest: bool = False) -> DataFrame:
+    """(article_id, paired_article_id, score) from the stored counts of ``buyer_article_units``;
+    ``with_rest`` adds ``rest``, which no other partner's score exceeds."""
+    pick = best_partner_and_rest if with_rest else best_partner
     top = units.groupBy("article_id").agg(F.sum("units").alias("n")).orderBy(F.desc("n"), "article_id").limit(n_leaders)
     leaders = [r.article_id for r in top.collect()]
     if not leaders:
-        return best_partner(co_purchase_scores(units, seeds, slice_size))
+        return pick(co_purchase_scores(units, seeds, slice_size))
     known = leader_scores(units, leaders)
     if seeds is not None:
         known = known.join(seeds.select("article_id").distinct(), "article_id", "left_semi")
@@ -160,8 +174,9 @@ def best_partners(units: DataFrame, seeds: DataFrame | None = None, slice_size:
     # A tie goes to the smallest id, so only a leader above the bound is sure.
     sure = F.coalesce(F.col("best.score") > F.col("bound"), F.lit(False))
     settled = known.where(sure).select("article_id", (-F.col("best.neg_partner")).cast("int").alias("paired_article_id"),
-                                       F.col("best.score").cast("long").alias("score"))
-    return settled.unionByName(best_partner(co_purchase_scores(units, known.where(~sure), slice_size)))
+                                       F.col("best.score").cast("long").alias("score"),
+                                       *([F.greatest("bound", "second.score").alias("rest")] if with_rest else []))
+    return settled.unionByName(pick(co_purchase_scores(units, known.where(~sure), slice_size)))
 
 
 def purchased_together(tx: DataFrame, seeds: DataFrame | None = None,
