@@ -30,3 +30,9 @@ def test_segments_add_up_to_the_whole(spark):
     assert sum(p.n_customers for p in parts) == n
     assert abs(sum(p.n_customers * p.map12 for p in parts) / n - score) < 1e-9
     assert all(p.map12 == p.popular_map12 for p in parts if p.segment == "new")
+
+
+def test_baskets_are_stored_as_sorted_articles(spark):
+    rows = [("a", 2, 1), ("A", 1, 1), ("a", 2, 1), ("a", 3, 2), ("b", 1, 1), (None, 2, 1)]
+    tx = spark.createDataFrame([(DAY, c, article, 1.0, channel) for c, article, channel in rows], TRANSACTIONS)
+    assert sorted(r[0] for r in baskets.shopping_baskets(tx).collect()) == [[1], [1, 2], [3]]

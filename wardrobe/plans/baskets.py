@@ -6,7 +6,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardrobe.functions.keys import buyer_digest
 from wardrobe.operators.candidates import buyer_rows
+from wardrobe.operators.pairs import pair_key, split_pair_key
 from wardrobe.session import materialize
 from wardrobe.sources import tables
 
@@ -14,22 +16,43 @@ MIN_BASKETS = 10
 RARE = 100_000  # a set counts if it is in one of so many baskets
 
 
+def shopping_baskets(tx: DataFrame) -> DataFrame:
+    """(items): the sorted different articles of every basket, stored one row per basket.
+
+    The log has no receipt number: a basket is what a buyer bought on one day through one
+    channel. Whose it was matters no more once it is put together.
+    """
+    rows = tx.where(F.col("customer_id").isNotNull())
+    basket = [buyer_digest(F.col("customer_id")).alias("buyer"), "t_dat", "sales_channel_id"]
+    return materialize(rows.groupBy(*basket).agg(F.array_sort(F.collect_set("article_id")).alias("items"))
+                           .select("items"), "baskets")
+
+
+def each_with_later(rows: DataFrame, *others: str) -> DataFrame:
+    """For each of a row's sorted ``items`` a row with this ``article_id`` and the ``items`` after it."""
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    return rows.select(*others, "items", F.posexplode("items").alias("place", "article_id")) \
+               .select(*others, "article_id", later.alias("items"))
+
+
+def frequent_pairs(baskets: DataFrame, least: int) -> DataFrame:
+    """(article_id, other, n_baskets) of the pairs in at least so many baskets, smaller id first."""
+    pairs = each_with_later(baskets).select("article_id", F.explode("items").alias("other"))
+    return (pairs.groupBy(pair_key(F.col("article_id"), F.col("other")).alias("pair"))
+                 .agg(F.count(F.lit(1)).alias("n_baskets")).where(F.col("n_baskets") >= least)
+                 .select(*(c.alias(n) for c, n in zip(split_pair_key(F.col("pair")), ["article_id", "other"])), "n_baskets"))
+
+
 def pair_rules(tx: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Confidence and lift of every ordered article pair found in ``min_baskets`` baskets.
 
-    The log has no receipt number: a basket is what a buyer bought on one day through one
-    channel. An article in fewer baskets than the minimum cannot be part of a pair, so only
-    the others are joined, each pair in one direction, and pairs are counted where the join
-    emits them.
+    A basket holds its articles in one row, so its pairs are listed where it is read, each in one
+    direction, and only their counts are shuffled.
     """
-    basket = ["customer_id", "t_dat", "sales_channel_id"]
-    items = materialize(buyer_rows(tx).select(*basket, "article_id").distinct(), "baskets")
-    n_all = items.select(*basket).distinct().agg(F.count(F.lit(1))).scalar()
-    sold = items.groupBy("article_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_baskets)
-    common = items.join(sold.select("article_id"), "article_id", "left_semi")
-    met = (common.join(common.withColumnRenamed("article_id", "other"), basket)
-                 .where("article_id < other").groupBy("article_id", "other")
-                 .agg(F.count(F.lit(1)).alias("n_baskets")).where(F.col("n_baskets") >= min_baskets))
+    baskets = shopping_baskets(tx)
+    n_all = baskets.count()
+    sold = baskets.select(F.explode("items").alias("article_id")).groupBy("article_id").agg(F.count(F.lit(1)).alias("n"))
+    met = frequent_pairs(baskets, min_baskets)
     ends = F.array(F.struct(F.col("article_id").alias("article_id"), F.col("other").alias("paired_article_id")),
                    F.struct(F.col("other").alias("article_id"), F.col("article_id").alias("paired_article_id")))
     both = met.select("n_baskets", F.inline(ends))
