@@ -36,3 +36,8 @@ def test_baskets_are_stored_as_sorted_articles(spark):
     rows = [("a", 2, 1), ("A", 1, 1), ("a", 2, 1), ("a", 3, 2), ("b", 1, 1), (None, 2, 1)]
     tx = spark.createDataFrame([(DAY, c, article, 1.0, channel) for c, article, channel in rows], TRANSACTIONS)
     assert sorted(r[0] for r in baskets.shopping_baskets(tx).collect()) == [[1], [1, 2], [3]]
+
+
+def test_a_row_for_each_article_with_those_after_it(spark):
+    rows = spark.createDataFrame([([1, 2, 3],), ([],)], "items array<int>")
+    assert sorted(map(tuple, baskets.each_with_later(rows).collect())) == [(1, [2, 3]), (2, [3]), (3, [])]

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardrobe.functions.keys import buyer_digest
-from wardrobe.operators.candidates import buyer_rows
 from wardrobe.operators.pairs import pair_key, split_pair_key
 from wardrobe.session import materialize
 from wardrobe.sources import tables
@@ -87,22 +85,30 @@ def frequent_sets(tx: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """(articles, n_baskets, lift) of every set of three or more articles found together in
     ``min_baskets`` baskets and in one of ``RARE`` baskets at least.
 
-    Sets are grown by prefix trees, which Spark ML builds per article. Baskets lose the articles
-    that are too rare first, and those left with fewer than three take no part.
+    Sets grow by one article at a time, in rising order. For each frequent set, the baskets that
+    hold it are kept as rows of their own with the articles that may follow: those after its last
+    one that are frequent with the set before it. These rows are small and spread over all tasks.
     """
-    basket = ["customer_id", "t_dat", "sales_channel_id"]
-    items = materialize(buyer_rows(tx).select(*basket, "article_id").distinct(), "baskets")
-    n_all = items.select(*basket).distinct().count()
+    baskets = shopping_baskets(tx)
+    n_all = baskets.count()
     least = max(min_baskets, -(-n_all // RARE))
-    sold = items.groupBy("article_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
-    baskets = (items.join(sold, "article_id", "left_semi").groupBy(*basket)
-                    .agg(F.collect_list("article_id").alias("items")).where(F.size("items") > 2))
-    baskets = materialize(baskets.select("items"), "large_baskets")
-    # Half a basket less, so that rounding can't push a set that just reaches the minimum out.
-    support = (least - 0.5) / max(baskets.count(), least)
-    sets = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
-    sets = sets.where(F.size("items") > 2).select(F.array_sort("items").alias("articles"), F.col("freq").alias("n_baskets"))
-    singles = sets.select("articles", "n_baskets", F.explode("articles").alias("article_id")).join(sold, "article_id")
+    sold = baskets.select(F.explode("items").alias("article_id")).groupBy("article_id").agg(F.count(F.lit(1)).alias("n"))
+    known = frequent_pairs(baskets, least).select(F.array("article_id").alias("start"), F.col("other").alias("article_id"), "n_baskets")
+    known = materialize(known, "frequent_sets")
+    held = each_with_later(baskets.where(F.size("items") > 2)).select(F.array("article_id").alias("start"), "items")
+    found = None
+    while True:
+        follow = known.groupBy("start").agg(F.collect_list("article_id").alias("follow"))
+        held = held.join(follow, "start").select("start", F.array_intersect("items", "follow").alias("items"))
+        held = each_with_later(held.where(F.size("items") > 1), "start").where(F.size("items") > 0)
+        held = materialize(held.select(F.array_append("start", F.col("article_id")).alias("start"), "items"), "held_sets")
+        known = materialize(held.select("start", F.explode("items").alias("article_id")).groupBy("start", "article_id")
+                                .agg(F.count(F.lit(1)).alias("n_baskets")).where(F.col("n_baskets") >= least), "frequent_sets")
+        sets = known.select(F.array_append("start", F.col("article_id")).alias("articles"), "n_baskets")
+        found = sets if found is None else found.unionByName(sets)
+        if known.isEmpty():
+            break
+    singles = found.select("articles", "n_baskets", F.explode("articles").alias("article_id")).join(sold, "article_id")
     return singles.groupBy("articles", "n_baskets").agg(
         (F.col("n_baskets") / n_all / F.product(F.col("n") / n_all)).alias("lift"))
 
