@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardrobe.functions.keys import packed_buyer, unpacked_buyer
 from wardrobe.operators.candidates import buyer_rows
 from wardrobe.operators.ranking import rank_all, top_k, top_k_per_group
 from wardrobe.sources import tables
@@ -74,15 +75,22 @@ def sales_by_product_group(spark: SparkSession, path: str) -> DataFrame:
 
 
 def customer_activity_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Per buyer: units, distinct articles and days, first and last day, spend, online units."""
-    rows = buyer_rows(tables.transactions(spark, path))
-    return rows.groupBy("customer_id").agg(
+    """Per buyer: units, distinct articles and days, first and last day, spend, online units.
+
+    Sets of articles and days, which tasks combine before the shuffle, let each row be read and
+    shuffled once; counting distinct values would make a copy of every row for each count.
+    """
+    rows = tables.transactions(spark, path).where(F.col("customer_id").isNotNull())
+    size = lambda name: F.size(F.collect_set(name)).cast("long")
+    return rows.groupBy(packed_buyer(F.col("customer_id")).alias("buyer")).agg(
         F.count(F.lit(1)).alias("units"),
-        F.count_distinct("article_id").alias("n_articles"),
-        F.count_distinct("t_dat").alias("n_days"),
+        size("article_id").alias("n_articles"),
+        size("t_dat").alias("n_days"),
         F.min("t_dat").alias("first_dat"), F.max("t_dat").alias("last_dat"),
         F.sum("price").alias("spend"),
-        F.count_if(F.col("sales_channel_id") == 2).alias("online_units"))
+        F.count_if(F.col("sales_channel_id") == 2).alias("online_units")) \
+        .select(unpacked_buyer(F.col("buyer")).alias("customer_id"), "units", "n_articles", "n_days",
+                "first_dat", "last_dat", "spend", "online_units")
 
 
 # Reference SQL, for DuckDB with the tables registered as views under their names.
