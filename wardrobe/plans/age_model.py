@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardrobe.operators.candidates import buyer_rows
+from wardrobe.functions.keys import buyer_digest
 from wardrobe.operators.ranking import rank_all
 from wardrobe.session import materialize
 from wardrobe.sources import tables
@@ -25,59 +25,70 @@ MIN_AGE, MAX_AGE = 16.0, 99.0
 HELD_OUT_SUFFIXES = ("0", "8")
 CATEGORIES = ("index_group_no", "section_no", "garment_group_no", "product_type_no")
 REG_PARAM = 0.01
+TOKENS, LOG_PRICE, PRICED, ONLINE, UNITS = range(-5, 0)
 
 
 def held_out(customer_id) -> F.Column:
     return F.substring(customer_id, -1, 1).isin(*HELD_OUT_SUFFIXES)
 
 
-def purchase_features(tx: DataFrame, articles: DataFrame) -> DataFrame:
-    """(customer_id, features): one feature vector per buyer.
-
-    Every purchase row yields one token per category kind; tokens are counted per buyer
-    (map-side combined), numbered from the catalogue's own (kind, value) list and
-    spread into a dense share vector. Since each row yields one token of every kind,
-    a token's share of its kind is its units times the number of kinds over the
-    buyer's token total.
-    """
-    cats = articles.select("article_id", *CATEGORIES)
+def category_slots(articles: DataFrame) -> tuple[DataFrame, int]:
+    """(article_id, slots): the places of an article's categories in the feature vector, from 0,
+    and how many places there are."""
     token = F.inline(F.array(*[F.struct(F.lit(i).alias("kind"), F.col(c).alias("value"))
                                 for i, c in enumerate(CATEGORIES)]))
-    vocab = rank_all(cats.select(token).distinct(), [F.col("kind"), F.col("value")], "slot")
-    size = vocab.select(F.count(F.lit(1))).scalar()
-    rows = buyer_rows(tx)
-    per_token = (rows.select("customer_id", "article_id")
-                     .join(cats, "article_id", "left")
-                     .select("customer_id", token)
-                     .groupBy("customer_id", "kind", "value")
-                     .agg(F.count(F.lit(1)).alias("units"))
-                     .join(vocab, ["kind", "value"]))
-    dense = per_token.groupBy("customer_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("slot") - 1, "units"))).alias("m"),
-        F.sum("units").alias("total"))
-    kinds = float(len(CATEGORIES))
-    dense = dense.withColumn("slots", F.sequence(F.lit(0), size - 1)).select(
-        "customer_id",
-        F.transform("slots", lambda i: F.coalesce(F.col("m")[i], F.lit(0)) * kinds
-                    / F.col("total")).alias("shares"))
-    totals = rows.groupBy("customer_id").agg(
-        F.avg(F.when(F.col("price") > 0, F.ln("price"))).alias("log_price"),
-        F.avg((F.col("sales_channel_id") == 2).cast("double")).alias("online"),
-        F.log1p(F.count(F.lit(1))).alias("log_units"))
-    joined = dense.join(totals, "customer_id").na.fill(0.0, ["log_price"])
-    return joined.withColumn("features", array_to_vector(
-        F.concat("shares", F.array("log_price", "online", "log_units"))))
+    tokens = articles.select("article_id", token)
+    vocab = materialize(rank_all(tokens.select("kind", "value").distinct(), [F.col("kind"), F.col("value")], "slot"), "slots")
+    slots = tokens.join(vocab, ["kind", "value"]).groupBy("article_id").agg(F.collect_list(F.col("slot") - 1).alias("slots"))
+    return materialize(slots, "article_slots"), vocab.count()
+
+
+def purchase_sums(tx: DataFrame, slots: DataFrame) -> DataFrame:
+    """(buyer, sums): per buyer a map from slot to units, and from the negative numbers ``TOKENS``
+    to ``UNITS`` to what the other features are made of.
+
+    Rows are combined by buyer and article before a buyer's rows meet, so a buyer with very many
+    purchases brings at most one row for each article.
+    """
+    rows = tx.where(F.col("customer_id").isNotNull()).select(
+        buyer_digest(F.col("customer_id")).alias("buyer"), "article_id", "price", "sales_channel_id")
+    bought = rows.groupBy("buyer", "article_id").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(F.when(F.col("price") > 0, F.ln("price"))).alias("log_price"),
+        F.count_if(F.col("price") > 0).cast("double").alias("priced"),
+        F.count_if(F.col("sales_channel_id") == 2).cast("double").alias("online"))
+    places = F.coalesce("slots", F.array().cast("array<int>"))
+    others = {TOKENS: F.col("n") * F.size(places), LOG_PRICE: F.coalesce("log_price", F.lit(0.0)),
+              PRICED: F.col("priced"), ONLINE: F.col("online"), UNITS: F.col("n")}
+    entry = lambda slot, value: F.struct(slot.cast("int").alias("slot"), value.alias("value"))
+    entries = F.concat(F.transform(places, lambda s: entry(s, F.col("n"))),
+                       F.array(*[entry(F.lit(k), v) for k, v in others.items()]))
+    # With all rows of a buyer in one partition, neither of the sums below needs another shuffle.
+    return (bought.join(slots, "article_id", "left").select("buyer", entries.alias("entries")).repartition("buyer")
+                  .select("buyer", F.inline("entries")).groupBy("buyer", "slot").agg(F.sum("value").alias("value"))
+                  .groupBy("buyer").agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("sums")))
+
+
+def features(sums: Column, size: int) -> Column:
+    """The feature vector: an article's category of each kind counts alike, so a category's share
+    of its kind is its units times the number of kinds over all categories counted."""
+    shares = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(sums[i], F.lit(0.0))
+                         * float(len(CATEGORIES)) / sums[TOKENS])
+    log_price = F.when(sums[PRICED] > 0, sums[LOG_PRICE] / sums[PRICED]).otherwise(0.0)
+    return array_to_vector(F.concat(shares, F.array(log_price, sums[ONLINE] / sums[UNITS], F.log1p(sums[UNITS]))))
 
 
 def predict_age(customers: DataFrame, tx: DataFrame, articles: DataFrame) -> DataFrame:
     """(customer_id, predicted_age) for every customer row with at least one purchase.
 
     A regularised linear regression on the purchase-mix features; predictions are
-    clipped to the plausible age range. The features are stored once, since both the
-    fit and the scoring read them.
+    clipped to the plausible age range. The sums behind the features are stored once, since both
+    the fit and the scoring read them; they are much smaller than the vectors.
     """
-    feats = materialize(purchase_features(tx, articles), "age_features")
-    data = feats.join(customers.select("customer_id", "age"), "customer_id")
+    slots, size = category_slots(articles)
+    sums = materialize(purchase_sums(tx, slots), "age_sums").where(F.col("sums")[TOKENS] > 0)
+    known = customers.where(F.col("customer_id") == F.lower("customer_id")).select(
+        "customer_id", "age", buyer_digest(F.col("customer_id")).alias("buyer"))
+    data = sums.join(known, "buyer").select("customer_id", "age", features(F.col("sums"), size).alias("features"))
     train = data.where(F.col("age").between(MIN_AGE, MAX_AGE) & ~held_out(F.col("customer_id")))
     model = LinearRegression(featuresCol="features", labelCol="age",
                              regParam=REG_PARAM).fit(train)
