@@ -1,6 +1,7 @@
 """Chat formatting, URL rules and vector search on small made-up rows."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from wardrobe.llm import chat, urls, vectors
@@ -76,6 +77,20 @@ def test_vector_search_equals_brute_force(spark):
     assert few.count() == 2
 
 
+def test_queries_share_the_visits_to_a_page(monkeypatch):
+    visits = []
+    score = vectors.Search._score
+    monkeypatch.setattr(vectors.Search, "_score", lambda self, leaf, *a: (visits.append(id(leaf)), score(self, leaf, *a)))
+    points = np.random.default_rng(6).integers(-50, 50, (2000, 16))
+    stored = pd.DataFrame({"vec_id": range(2000), "vec": list(points)})
+    found = vectors.search_block(stored[:500], stored, 3)
+    assert len(visits) <= 2 * len(set(visits))
+    scores = points[:500] @ points.T
+    np.fill_diagonal(scores, scores.min())
+    best = np.sort(scores, axis=1)[:, :-4:-1]
+    assert found.sort_values(["query_id", "score"], ascending=[True, False]).score.tolist() == best.ravel().tolist()
+
+
 def test_repeated_rows_push_out_no_neighbour(spark):
     rows = [(0, [1.0, 0.0])] * 2 + [(1, [1.0, 0.0])] * 7 + [(i, [1.0, 0.0]) for i in range(2, 8)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")

@@ -2,13 +2,15 @@
 
 Components are scaled to integers, so scores are exact. Vectors are dealt into blocks, and
 each block is bulk-loaded into an M-tree: pages of entries around a routing vector, with a
-covering radius and every entry's distance to its parent. Queries are searched best-first.
+covering radius and every entry's distance to its parent. All queries of a block go down the
+tree together, so that a page is compared with all that need it in one matrix product. Each
+query first visits the leaf nearest to it, which gives it a close bound for the rest.
 
 Inner products become distances by one more component, ``sqrt(M*M - |x|*|x|)`` with M the
 largest length in the block: all vectors then have length M, so the nearest vector is the
 one with the highest score. A page is skipped when its covering ball lies beyond the k-th
 best so far, and an entry is skipped without computing its distance when the stored distance
-to its parent proves, by the triangle inequality, that it cannot be closer.
+to its parent proves, by the triangle inequality, that it cannot be closer for any query there.
 
 Vectors that are null or hold a null, NaN or infinite component take no part. Shorter vectors
 are padded with zeros. Of equal vectors only the k + 1 smallest ids can ever be returned, so
@@ -18,9 +20,6 @@ rows of an id with the same vector count once; different vectors of one id are r
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -53,34 +52,99 @@ class Node:
                              for i in np.unique(nearest)]
 
 
-def _search(root: Node, points: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-            query: np.ndarray, query_id: int, k: int, length: float) -> list[tuple[int, int]]:
-    """The k best (score, -id) of one tree."""
-    base = float(query @ query) + length * length
-    place = np.append(query, 0.0)
-    slack = 1e-6 * (1.0 + base ** 0.5)  # far above rounding, far below a step of one
-    best: list[tuple[int, int]] = []
-    limit = np.inf
-    start = float(np.linalg.norm(place - root.centre))
-    queue = [(max(0.0, start - root.radius), 0, start, root)]
-    n = 0
-    while queue and queue[0][0] <= limit + slack:
-        _, _, gap, node = heapq.heappop(queue)
-        for child in node.children:
-            if abs(gap - child.to_parent) - child.radius <= limit + slack:
-                own = float(np.linalg.norm(place - child.centre))
-                n += 1
-                heapq.heappush(queue, (max(0.0, own - child.radius), n, own, child))
+class Search:
+    """The ``k`` best rows of one tree for each of many queries."""
+
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray,
+                 query_ids: np.ndarray, k: int):
+        norms = (vectors.astype(float) ** 2).sum(axis=1)
+        own = (queries.astype(float) ** 2).sum(axis=1)
+        # Sums of whole numbers are exact as doubles up to 2**53, and their products far faster.
+        kind = float if (norms.max() * own.max()) ** 0.5 < 2 ** 52 else np.int64
+        self.vectors, self.queries = vectors.astype(kind), queries.astype(kind)
+        self.ids, self.query_ids, self.k = ids, query_ids, k
+        points = np.column_stack([vectors, np.sqrt(norms.max() - norms)])
+        self.root = Node(points, np.arange(len(ids)), points.mean(axis=0), 0.0)
+        self.places = np.column_stack([queries, np.zeros(len(queries))])
+        self.base = own + norms.max()
+        self.slack = 1e-6 * (1.0 + self.base ** 0.5)  # far above rounding, far below a step of one
+        self.floor = np.full(len(queries), -np.inf)  # k-th best score so far
+        self.home = np.zeros(len(queries), np.int64)  # the leaf each query searched first
+        # Best first; places not filled yet hold row -1.
+        self.best_scores = np.full((len(queries), k), -np.iinfo(np.int64).max)
+        self.best_rows = np.full((len(queries), k), -1)
+
+    def run(self) -> pd.DataFrame:
+        """(query_id, vec_id, score) of the best rows."""
+        active = np.arange(len(self.queries))
+        gaps = self._gaps(active, [self.root])[:, 0]
+        self._settle(self.root, active, gaps)
+        self._visit(self.root, active, gaps)
+        query, place = np.nonzero(self.best_rows >= 0)
+        return pd.DataFrame({"query_id": self.query_ids[query],
+                             "vec_id": self.ids[self.best_rows[query, place]],
+                             "score": self.best_scores[query, place]})
+
+    def _gaps(self, active: np.ndarray, nodes: list[Node]) -> np.ndarray:
+        """Distances of queries to the nodes' routing vectors."""
+        centres, places = np.array([node.centre for node in nodes]), self.places[active]
+        squares = (places ** 2).sum(1)[:, None] + (centres ** 2).sum(1) - 2 * places @ centres.T
+        return np.sqrt(np.maximum(squares, 0.0))
+
+    def _reach(self, active: np.ndarray) -> np.ndarray:
+        """How far a row may be from each query and still be among its best."""
+        return np.sqrt(np.maximum(0.0, self.base[active] - 2 * self.floor[active])) + self.slack[active]
+
+    def _settle(self, node: Node, active: np.ndarray, gaps: np.ndarray) -> None:
+        """Search the leaf that each query comes to by the nearest routing vectors."""
         if not node.children:
-            rows = node.rows[np.abs(gap - node.reach) <= limit + slack]
-            rows = rows[ids[rows] != query_id]
-            scores = vectors[rows] @ query.astype(np.int64)
-            best = heapq.nlargest(k, [*best, *zip(scores.tolist(), (-ids[rows]).tolist())])
-            if len(best) == k:
-                limit = max(0.0, base - 2 * best[-1][0]) ** 0.5
-    return best
-
-
+            self.home[active] = id(node)
+            self._score(node, active, gaps)
+            return
+        own = self._gaps(active, node.children)
+        nearest = own.argmin(axis=1)
+        for i in np.unique(nearest):
+            here = nearest == i
+            self._settle(node.children[i], active[here], own[here, i])
+
+    def _visit(self, node: Node, active: np.ndarray, gaps: np.ndarray) -> None:
+        """Search all other leaves that may hold better rows."""
+        if not node.children:
+            away = self.home[active] != id(node)
+            self._score(node, active[away], gaps[away])
+            return
+        reach = self._reach(active)
+        children = [child for child in node.children
+                    if (np.abs(gaps - child.to_parent) - child.radius <= reach).any()]
+        if not children:
+            return
+        own = self._gaps(active, children)
+        for i, child in enumerate(children):
+            near = own[:, i] - child.radius <= self._reach(active)
+            if near.any():
+                self._visit(child, active[near], own[near, i])
+
+    def _score(self, leaf: Node, active: np.ndarray, gaps: np.ndarray) -> None:
+        near = np.abs(gaps[:, None] - leaf.reach) <= self._reach(active)[:, None]
+        rows = leaf.rows[near.any(axis=0)]
+        scores = self.queries[active] @ self.vectors[rows].T
+        query, row = np.nonzero(scores >= self.floor[active][:, None])
+        other = self.ids[rows[row]] != self.query_ids[active[query]]
+        query, row = query[other], row[other]
+        if len(query):
+            self._keep(active[query], scores[query, row].astype(np.int64), rows[row])
+
+    def _keep(self, query: np.ndarray, scores: np.ndarray, rows: np.ndarray) -> None:
+        """Merge rows found into the best of their queries."""
+        known = np.unique(query)
+        query = np.concatenate([np.repeat(known, self.k), query])
+        scores = np.concatenate([self.best_scores[known].ravel(), scores])
+        rows = np.concatenate([self.best_rows[known].ravel(), rows])
+        order = np.lexsort((self.ids[rows], -scores, query))
+        start = np.searchsorted(query[order], known)
+        best = order[start[:, None] + np.arange(self.k)]
+        self.best_scores[known], self.best_rows[known] = scores[best], rows[best]
+        self.floor[known] = np.where(rows[best[:, -1]] < 0, -np.inf, scores[best[:, -1]])
 def _padded(vectors: pd.Series, width: int) -> np.ndarray:
     out = np.zeros((len(vectors), width), np.int64)
     for row, v in zip(out, vectors):
@@ -88,16 +152,11 @@ def _padded(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def search_block(queries: pd.DataFrame, stored: pd.DataFrame, k: int) -> Iterator[tuple[int, int, int]]:
+def search_block(queries: pd.DataFrame, stored: pd.DataFrame, k: int) -> pd.DataFrame:
     """(query_id, vec_id, score) of the k best stored vectors per query."""
     width = max(stored.vec.map(len).max(), queries.vec.map(len).max())
-    vectors, ids = _padded(stored.vec, width), stored.vec_id.to_numpy()
-    norms = (vectors.astype(float) ** 2).sum(axis=1)
-    points = np.column_stack([vectors, np.sqrt(norms.max() - norms)])
-    root = Node(points, np.arange(len(ids)), points.mean(axis=0), 0.0)
-    for query_id, query in zip(queries.vec_id.tolist(), _padded(queries.vec, width).astype(float)):
-        for score, vec_id in _search(root, points, vectors, ids, query, query_id, k, norms.max() ** 0.5):
-            yield query_id, -vec_id, score
+    return Search(_padded(stored.vec, width), stored.vec_id.to_numpy(),
+                  _padded(queries.vec, width), queries.vec_id.to_numpy(), k).run()
 
 
 def scaled(vector: Column) -> Column:
@@ -125,8 +184,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame
     right = stored.select("*", block(n_stored).alias("s")).select("*", every(n_queries).alias("q"))
 
     def search(queries: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        found = search_block(queries, stored, k) if len(queries) and len(stored) else []
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+        if len(queries) and len(stored):
+            return search_block(queries, stored, k)
+        return pd.DataFrame(columns=["query_id", "vec_id", "score"], dtype="int64")
 
     # With a stated number of partitions, Spark doesn't put small blocks into one task. Searching
     # a block takes far longer than its size suggests.
